@@ -136,7 +136,8 @@ def top_k(df: DataFrame, partition_by: Iterable[str], order_by: Sequence[Column]
     return ranked
 
 
-def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "rank",
+                      sort_result: bool = True) -> DataFrame:
     """Number all rows 1..n in ``order_by`` order without a single-partition window.
 
     The rows are range-partitioned and sorted; each partition's row count gives
@@ -152,7 +153,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ra
         (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     numbered = ordered.join(F.broadcast(offsets), "_part")
-    return (numbered.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0))
-                                + F.col("_pos") - F.col("_first") + 1)
-            .drop("_part", "_pos", "_first", "_offset")
-            .orderBy(name))
+    out = (numbered.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0))
+                               + F.col("_pos") - F.col("_first") + 1)
+           .drop("_part", "_pos", "_first", "_offset"))
+    return out.orderBy(name) if sort_result else out

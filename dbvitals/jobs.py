@@ -12,9 +12,27 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbvitals.operators import cache, indexes, orders, reports, statements, suite, tables
+from dbvitals.operators import (
+    cache,
+    clusters,
+    indexes,
+    layout,
+    orders,
+    quality,
+    reports,
+    seed,
+    statements,
+    suite,
+    tables,
+    workload,
+)
 from dbvitals.plans import analysis
-from dbvitals.sources.tables import read_table
+from dbvitals.schemas import SHOP_ORDERS
+from dbvitals.session import fresh_path
+from dbvitals.sources import current_state, findings_log, ingest
+from dbvitals.sources.tables import load_table as load_files
+from dbvitals.sources.tables import read_table, table_path
+from dbvitals.streaming import telemetry
 
 AS_OF = dt.datetime(2026, 12, 1)
 WINDOW_START = dt.datetime(2026, 9, 1)
@@ -25,6 +43,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _stream_source(root: str, name: str) -> str:
+    return ingest.single_file_glob(table_path(root, name))
+
+
 def _telemetry(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     names = ["db_instances", "statement_stats", "table_catalog", "table_stats", "index_stats",
              "plan_captures", "plan_lines"]
@@ -220,3 +242,157 @@ def new_and_resolved_findings(spark: SparkSession, root: str) -> DataFrame:
 
 def recurring_findings(spark: SparkSession, root: str) -> DataFrame:
     return reports.recurring_findings(_t(spark, root, "finding_log"))
+
+
+def fleet_diagnostic_run(spark: SparkSession, root: str) -> DataFrame:
+    """Append this run's findings to a copy of the log; return the rows of the run."""
+    log_path = fresh_path(spark, "finding_log")
+    findings_log.write_log(_t(spark, root, "finding_log"), log_path)
+    findings_log.append_findings(run_diagnostics(spark, root), log_path, RUN_ID, AS_OF)
+    return findings_log.read_log(spark, log_path).where(f"run_id = '{RUN_ID}'")
+
+
+def append_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The log after appending this run's findings to a copy of the existing log."""
+    log_path = fresh_path(spark, "finding_log")
+    findings_log.write_log(_t(spark, root, "finding_log"), log_path)
+    return findings_log.append_findings(run_diagnostics(spark, root), log_path, RUN_ID, AS_OF)
+
+
+# Sources, layout and quality -------------------------------------------------
+
+def load_table(spark: SparkSession, root: str) -> DataFrame:
+    return load_files(spark, table_path(root, "shop_orders"), SHOP_ORDERS, "parquet")
+
+
+def cluster_orders(spark: SparkSession, root: str) -> DataFrame:
+    return layout.cluster_orders(_t(spark, root, "shop_orders"), fresh_path(spark, "orders_by_customer"))
+
+
+def active_orders(spark: SparkSession, root: str) -> DataFrame:
+    return layout.active_orders(_t(spark, root, "shop_orders"), fresh_path(spark, "active_orders"))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(_t(spark, root, "shop_customers"),
+                                     _t(spark, root, "shop_products"), _t(spark, root, "shop_orders"))
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_table(_t(spark, root, "query_log"))
+
+
+def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_column_profile(_t(spark, root, "query_log"))
+
+
+def seed_orders(spark: SparkSession, root: str) -> DataFrame:
+    return seed.seed_orders(spark, _t(spark, root, "shop_products"), n=50_000, n_customers=10_000,
+                            as_of=AS_OF, seed=42)
+
+
+def ingest_query_log(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_path(spark, "ingest_query_log")
+    return ingest.ingest_query_log(spark, _stream_source(root, "query_log"), f"{work}/executions",
+                                   f"{work}/quarantine", f"{work}/checkpoint",
+                                   base_path=root)
+
+
+def ingest_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_order_tables(_t(spark, root, "shop_customers"),
+                                      _t(spark, root, "shop_products"),
+                                      _t(spark, root, "shop_orders"),
+                                      fresh_path(spark, "shop_tables"))
+
+
+def ingest_plan_captures(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_plan_captures(_t(spark, root, "plan_captures"),
+                                       _t(spark, root, "plan_lines"),
+                                       fresh_path(spark, "plan_captures"))
+
+
+def current_statement_stats(spark: SparkSession, root: str) -> DataFrame:
+    return current_state.merge_statement_stats(_t(spark, root, "statement_stats"),
+                                               fresh_path(spark, "current_statement_stats"), AS_OF)
+
+
+def current_table_stats(spark: SparkSession, root: str) -> DataFrame:
+    return current_state.merge_table_stats(_t(spark, root, "table_stats"),
+                                           fresh_path(spark, "current_table_stats"), AS_OF)
+
+
+def current_index_stats(spark: SparkSession, root: str) -> DataFrame:
+    return current_state.merge_index_stats(_t(spark, root, "index_stats"),
+                                           fresh_path(spark, "current_index_stats"), AS_OF)
+
+
+# Workload analytics over raw executions --------------------------------------
+
+def hourly_statement_load(spark: SparkSession, root: str) -> DataFrame:
+    return workload.hourly_statement_load(_t(spark, root, "query_log"))
+
+
+def failed_statement_summary(spark: SparkSession, root: str) -> DataFrame:
+    return workload.failed_statement_summary(_t(spark, root, "query_log"))
+
+
+def user_workload_share(spark: SparkSession, root: str) -> DataFrame:
+    return workload.user_workload_share(_t(spark, root, "query_log"))
+
+
+def latency_regression(spark: SparkSession, root: str) -> DataFrame:
+    return workload.latency_regression(_t(spark, root, "query_log"), as_of=AS_OF)
+
+
+def late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    return workload.late_arrival_summary(_t(spark, root, "query_log"))
+
+
+def latency_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return workload.latency_outliers(_t(spark, root, "query_log"))
+
+
+def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return workload.approx_latency_quantiles(_t(spark, root, "query_log"))
+
+
+def approx_distinct_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return workload.approx_distinct_fingerprints(_t(spark, root, "query_log"))
+
+
+def heavy_hitter_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return workload.heavy_hitter_fingerprints(_t(spark, root, "query_log"))
+
+
+def sample_query_log(spark: SparkSession, root: str) -> DataFrame:
+    return workload.sample_query_log(_t(spark, root, "query_log"), fraction=0.01, seed=42)
+
+
+def workload_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return workload.workload_forecast(_t(spark, root, "query_log"), as_of=AS_OF)
+
+
+def statement_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.statement_clusters(_t(spark, root, "query_log"))
+
+
+# Streaming -------------------------------------------------------------------
+
+def streaming_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_path(spark, "window_stats")
+    return telemetry.streaming_window_stats(spark, _stream_source(root, "query_log"), f"{work}/table",
+                                            f"{work}/checkpoint", base_path=root)
+
+
+def streaming_slow_statement_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_path(spark, "slow_statement_alerts")
+    return telemetry.streaming_slow_statement_alerts(spark, _stream_source(root, "query_log"),
+                                                     f"{work}/table", f"{work}/checkpoint",
+                                                     base_path=root)
+
+
+def streaming_current_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_path(spark, "current_telemetry")
+    return telemetry.streaming_current_telemetry(spark, _stream_source(root, "table_stats"),
+                                                 f"{work}/table", f"{work}/checkpoint",
+                                                 base_path=root)
