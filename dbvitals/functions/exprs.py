@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +72,21 @@ def div_half_up(num: Column | str, den: Column | str, places: int,
     return F.when(d != 0, value)
 
 
+def mean_at_least(total: Column | str, count: Column | str, threshold: float,
+                  total_scale: int = 0) -> Column:
+    """Exact test total / count >= threshold for a decimal total and integer count.
+
+    Both sides are scaled to integers before comparing, so no decimal widening
+    can round the total (a mean of 99.996 is below 100).
+    """
+    thr = Decimal(repr(float(threshold)))
+    s = max(0, -thr.as_tuple().exponent)
+    thr_units = int(thr * 10 ** s) * 10 ** total_scale
+    lhs = (_col(total) * F.lit(10 ** total_scale)).cast("decimal(24,0)") * F.lit(10 ** s)
+    rhs = _col(count).cast("decimal(20,0)") * F.lit(thr_units).cast("decimal(18,0)")
+    return lhs.cast("decimal(38,0)") >= rhs.cast("decimal(38,0)")
+
+
 def pct_half_up(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """100 x part / whole rounded half up, NULL when whole is 0."""
     return div_half_up(_col(part).cast("decimal(38,0)") * 100, whole, places)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from dbvitals.functions.exprs import (
     div_half_up,
     fingerprint,
     latest_snapshot,
+    mean_at_least,
     top_k,
     unique_executions,
 )
@@ -64,10 +64,8 @@ def rank_slow_statements(stats: DataFrame, min_calls: int = 5, min_avg_ms: float
     the order uses the double mean, which separates any two distinct means of
     realistic counters.
     """
-    threshold = Decimal(repr(float(min_avg_ms)))
     eligible = stats.where((F.col("calls") > 0) & (F.col("calls") >= min_calls)
-                           & (F.col("total_exec_time").cast("decimal(38,3)")
-                              >= F.col("calls").cast("decimal(38,0)") * F.lit(threshold)))
+                           & mean_at_least("total_exec_time", "calls", min_avg_ms, total_scale=3))
     mean = F.col("total_exec_time").cast("double") / F.col("calls")
     ranked = top_k(eligible, ["instance_id"], [mean.desc(), F.col("query")], limit)
     hits = F.col("shared_blks_hit") + F.col("shared_blks_read")

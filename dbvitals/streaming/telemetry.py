@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from dbvitals.functions.exprs import div_half_up, fingerprint
+from dbvitals.functions.exprs import div_half_up, fingerprint, mean_at_least
 from dbvitals.schemas import QUERY_LOG, TABLE_STATS
 from dbvitals.sources import current_state, storage
 from dbvitals.sources.ingest import stream_files
@@ -133,8 +133,8 @@ def alert_stream(executions: DataFrame, min_calls: int = 5, min_avg_ms: float =
               .agg(F.count(F.lit(1)).alias("calls"), F.sum("exec_us").alias("total_us")))
     avg = div_half_up(F.col("total_us"), F.col("calls") * 1000, 2).cast("decimal(20,2)")
     active = ((F.col("calls") >= min_calls)
-              & (F.col("total_us").cast("decimal(38,0)")
-                 >= F.col("calls").cast("decimal(38,0)") * F.lit(min_avg_ms * 1000)))
+              & mean_at_least(F.col("total_us").cast("decimal(20,0)") / 1000, "calls", min_avg_ms,
+                              total_scale=3))
     return hourly.select("instance_id", "query",
                          F.col("w.start").cast("timestamp_ntz").alias("hour"), "calls",
                          avg.alias("avg_ms"),
