@@ -118,6 +118,18 @@ def unique_executions(query_log: DataFrame) -> DataFrame:
     return query_log.dropDuplicates(["exec_id"])
 
 
+class _CurrentSnapshot:
+    """Marker for inputs that already hold one snapshot per instance."""
+
+    def __repr__(self) -> str:
+        return "CURRENT_SNAPSHOT"
+
+
+# Pass as ``as_of`` to an operator whose input was already reduced with
+# ``latest_snapshot``, so the selection is not repeated.
+CURRENT_SNAPSHOT = _CurrentSnapshot()
+
+
 def latest_snapshot(df: DataFrame, as_of: dt.datetime | None,
                     keys: Sequence[str] = ("instance_id",),
                     ts: str = "snapshot_at", where: Column | None = None) -> DataFrame:
@@ -130,6 +142,8 @@ def latest_snapshot(df: DataFrame, as_of: dt.datetime | None,
     ``where`` filters the returned rows after the newest snapshot has been chosen
     over all of the instance's rows.
     """
+    if as_of is CURRENT_SNAPSHOT:
+        return df if where is None else df.where(where)
     if as_of is not None:
         df = df.where(F.col(ts) <= F.lit(as_of))
     newest = df.groupBy(*keys).agg(F.max(ts).alias(ts))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.statements import statement_fingerprints
+from dbvitals.session import shared_dir
 
 FEATURES = ["log_avg_ms", "log_avg_rows", "log_avg_blocks", "cache_hit_ratio"]
 
@@ -36,7 +37,7 @@ def statement_features(query_log: DataFrame, deduplicated: bool = False) -> Data
              F.log1p("avg_blocks").alias("log_avg_blocks"))
 
 
-def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42,
+def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42, max_iter: int = 20,
                        deduplicated: bool = False) -> DataFrame:
     """Assign every fingerprint to one of ``k`` workload clusters (k-means).
 
@@ -45,11 +46,14 @@ def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42,
     distributed over the fingerprint table; ``cluster_avg_ms`` summarises each
     cluster for labelling.
     """
-    feats = statement_features(query_log, deduplicated)
+    # The feature table is one row per fingerprint but costs a pass over the raw
+    # executions; it is checkpointed so fitting and assigning read it, not the log.
+    shared_dir(query_log.sparkSession)
+    feats = statement_features(query_log, deduplicated).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster"),
+        KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster"),
     ])
     model = pipeline.fit(feats)
     assigned = model.transform(feats).drop("_raw", "_features")

@@ -75,32 +75,64 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
     return out
 
 
-def _profile(df: DataFrame, columns: Sequence[str] | None, distinct) -> DataFrame:
-    cols = list(columns) if columns is not None else df.columns
+def _basic_profile(df: DataFrame, cols: Sequence[str], distinct=None) -> DataFrame:
+    """Rows, NULLs, minimum and maximum (and optionally a distinct count) per column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), distinct(c).alias(f"d{i}"),
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
                  F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
+        if distinct is not None:
+            aggs.append(distinct(c).alias(f"d{i}"))
     one = df.agg(*aggs)
     return one.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
                  F.col(f"n{i}").cast("long").alias("null_count"),
-                 F.col(f"d{i}").cast("long").alias("distinct_count"),
+                 (F.col(f"d{i}").cast("long") if distinct is not None else F.lit(None).cast("long"))
+                 .alias("distinct_count"),
                  F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
         for i, c in enumerate(cols)])).alias("p")).select("p.*")
 
 
+PROFILE_COLUMNS = ["column_name", "row_count", "null_count", "distinct_count", "min_value",
+                   "max_value"]
+
+
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows, NULLs, exact distinct values, minimum and maximum per column.
 
     Minimum and maximum use each column's own ordering (strings by code point)
-    and are shown as the column's standard text. One aggregate computes all of
-    it; Spark expands the exact distinct counts into one shuffle.
+    and are shown as the column's standard text. Counts, minima and maxima are
+    one partial aggregate; the exact distinct counts are a second aggregate,
+    which Spark expands into one shuffle that de-duplicates every column's
+    values on the map side. The two one-row-per-column results join on the
+    column name.
     """
-    return _profile(df, columns, F.count_distinct)
+    cols = list(columns) if columns is not None else df.columns
+    basic = _basic_profile(df, cols).drop("distinct_count")
+    counted = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)])
+    distinct = counted.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
+        for i, c in enumerate(cols)])).alias("d")).select("d.*")
+    return basic.join(distinct, "column_name").select(*PROFILE_COLUMNS)
+
+
+def _sketch_input(df: DataFrame, c: str):
+    """A column the HyperLogLog sketch accepts: integers and strings as they are, else text."""
+    kind = df.schema[c].dataType.typeName()
+    return F.col(c) if kind in ("integer", "long", "string", "binary") else F.col(c).cast("string")
+
+
+def approx_distinct(df: DataFrame, c: str, lg_k: int = 14) -> F.Column:
+    """Approximate distinct non-NULL values of column ``c`` (HyperLogLog, about 0.8% error).
+
+    The sketch is an object-backed aggregate that merges partial sketches, so many
+    columns can be counted in one pass without a wide aggregation buffer.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k))
 
 
 def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                          rsd: float = 0.01) -> DataFrame:
-    """``profile_table`` with HyperLogLog++ distinct counts: one pass, no expansion."""
-    return _profile(df, columns, lambda c: F.approx_count_distinct(c, rsd))
+                          lg_k: int = 14) -> DataFrame:
+    """``profile_table`` with approximate distinct counts, all in one aggregate pass."""
+    cols = list(columns) if columns is not None else df.columns
+    return _basic_profile(df, cols, lambda c: approx_distinct(df, c, lg_k)).select(*PROFILE_COLUMNS)

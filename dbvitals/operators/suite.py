@@ -7,11 +7,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from dbvitals.functions.exprs import CURRENT_SNAPSHOT, latest_snapshot
 from dbvitals.operators import cache, indexes, statements, tables
 from dbvitals.plans import analysis
+from dbvitals.session import fresh_path
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
 FINDING_COLUMNS = ["instance_id", "check_name", "severity", "finding", "recommendation"]
+RUN_FINDINGS = StructType([StructField("instance_id", LongType()), StructField("log_id", LongType())]
+                          + [StructField(c, StringType()) for c in FINDING_COLUMNS[1:]])
 
 
 def _section(df: DataFrame, section: int, number, text1=None, text2=None) -> DataFrame:
@@ -33,8 +39,30 @@ def run_diagnostics(instances: DataFrame, statement_stats: DataFrame, table_cata
     indexes (largest first), sequential-scan tables (most scanned first), the
     cache finding, bloated tables (by rank), then plan and plan-error findings by
     capture id. ``log_id`` numbers each instance's findings 1, 2, 3, ... in that
-    order. All metric operators are lazy, so the suite is one Spark plan.
+    order.
+
+    Each telemetry table's newest snapshot is selected once and kept in memory
+    while the checks read it; the findings (small next to the telemetry) are
+    written to a table under the shared folder, the snapshots released, and the
+    written table returned.
     """
+    snaps = [latest_snapshot(df, as_of).persist() for df in (statement_stats, table_stats, index_stats)]
+    statement_stats, table_stats, index_stats = snaps
+    as_of = CURRENT_SNAPSHOT
+    try:
+        findings = _suite(instances, statement_stats, table_catalog, table_stats, index_stats,
+                          plan_captures, plan_lines, as_of)
+        spark = instances.sparkSession
+        path = fresh_path(spark, "diagnostics")
+        findings.write.parquet(path)
+    finally:
+        for df in snaps:
+            df.unpersist()
+    return spark.read.schema(RUN_FINDINGS).parquet(path)
+
+
+def _suite(instances, statement_stats, table_catalog, table_stats, index_stats, plan_captures,
+           plan_lines, as_of) -> DataFrame:
     slow = statements.slow_queries(statement_stats, min_calls=3, min_avg_ms=50.0, as_of=as_of)
     slow_f = statements.slow_query_findings(slow, extra=["rank"])
     unused = indexes.unused_indexes(index_stats, as_of, ordered=False)

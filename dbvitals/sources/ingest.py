@@ -59,7 +59,10 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
                        .where(F.col("exec_date").isin(dates) & (F.col("batch_id") < batch_id))
                        .select("exec_id", "exec_date"))
             good = good.join(earlier, ["exec_id", "exec_date"], "left_anti")
+        # Rebalancing on the date gives about one file per date and batch while
+        # AQE still splits a date that holds most of the batch.
         (good.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .hint("rebalance", "exec_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("exec_date", "batch_id").parquet(table_path))
     finally:
