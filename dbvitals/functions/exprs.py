@@ -114,8 +114,16 @@ def fingerprint(query: Column | str) -> Column:
 
 
 def unique_executions(query_log: DataFrame) -> DataFrame:
-    """Each execution once: repeated deliveries share ``exec_id`` and are identical."""
-    return query_log.dropDuplicates(["exec_id"])
+    """Each execution once: repeated deliveries share ``exec_id`` and are identical rows.
+
+    Because copies are identical, de-duplicating the whole projected row (which
+    must include ``exec_id``) is the same as de-duplicating on ``exec_id``, and
+    it plans as a hash aggregate with map-side de-duplication instead of a
+    sort-based ``first()`` over the text columns.
+    """
+    if "exec_id" not in query_log.columns:
+        raise ValueError("de-duplicating executions needs the exec_id column")
+    return query_log.dropDuplicates()
 
 
 class _CurrentSnapshot:

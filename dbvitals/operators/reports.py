@@ -23,8 +23,8 @@ def _newest_first():
 
 
 def unique_findings(log: DataFrame) -> DataFrame:
-    """Each logged finding once."""
-    return log.dropDuplicates(["run_id", "instance_id", "log_id"])
+    """Each logged finding once; a batch written twice left identical copies."""
+    return log.select(*LOG_COLUMNS).dropDuplicates()
 
 
 def severity_summary(log: DataFrame) -> DataFrame:

@@ -91,8 +91,8 @@ def slow_queries(statement_stats: DataFrame, min_calls: int = 5, min_avg_ms: flo
     """
     if statement_stats is None:
         raise ValueError("statement counters are required for the slow-statement check")
-    snap = latest_snapshot(statement_stats, as_of)
-    snap = snap.dropDuplicates(["instance_id", "queryid"])
+    # A snapshot exported twice repeats every value under a new stat_id.
+    snap = latest_snapshot(statement_stats, as_of).drop("stat_id").dropDuplicates()
     return rank_slow_statements(snap, min_calls, min_avg_ms, limit)
 
 
@@ -133,8 +133,8 @@ def statement_counter_deltas(statement_stats: DataFrame) -> DataFrame:
     difference. The window is keyed by (instance, queryid), so a busy instance
     spreads over as many tasks as it has statements.
     """
-    snaps = (statement_stats.dropDuplicates(["instance_id", "queryid", "snapshot_at"])
-             .select("instance_id", "queryid", "snapshot_at", *COUNTERS))
+    snaps = (statement_stats.select("instance_id", "queryid", "snapshot_at", *COUNTERS)
+             .dropDuplicates())
     w = Window.partitionBy("instance_id", "queryid").orderBy("snapshot_at")
     prev = {c: F.lag(c).over(w) for c in COUNTERS}
     with_prev = snaps.select("*", F.lag("snapshot_at").over(w).alias("prev_snapshot_at"),
