@@ -113,6 +113,13 @@ def fingerprint(query: Column | str) -> Column:
     return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
+def statement_fingerprint(df: DataFrame) -> Column:
+    """The fingerprint of each execution: a stored ``fingerprint`` column if the
+    table carries one (the clean execution table does), else computed from ``query``.
+    """
+    return F.col("fingerprint") if "fingerprint" in df.columns else fingerprint("query")
+
+
 def unique_executions(query_log: DataFrame) -> DataFrame:
     """Each execution once: repeated deliveries share ``exec_id`` and are identical rows.
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from dbvitals.functions.exprs import (
     as_decimal_text,
     div_half_up,
-    fingerprint,
     latest_snapshot,
     mean_at_least,
+    statement_fingerprint,
     top_k,
     unique_executions,
 )
@@ -38,7 +38,7 @@ def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False) ->
     roll-up is partially aggregated on the map side.
     """
     ex = query_log.where(F.col("error").isNull() & (F.col("exec_us") >= 0))
-    ex = ex.select("exec_id", "instance_id", fingerprint("query").alias("query"),
+    ex = ex.select("exec_id", "instance_id", statement_fingerprint(ex).alias("query"),
                    "exec_us", "rows", "shared_blks_hit", "shared_blks_read")
     if not deduplicated:
         ex = unique_executions(ex)

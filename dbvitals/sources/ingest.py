@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from dbvitals.functions.exprs import fingerprint
 from dbvitals.operators.quality import ORDER_STATUSES
 from dbvitals.plans.analysis import normalized_phase, unique_lines
 from dbvitals.schemas import (
@@ -23,7 +24,8 @@ from dbvitals.schemas import (
 )
 from dbvitals.sources import storage
 
-CLEAN_EXECUTIONS = StructType(QUERY_LOG.fields + [StructField("exec_date", DateType()),
+CLEAN_EXECUTIONS = StructType(QUERY_LOG.fields + [StructField("fingerprint", StringType()),
+                                                  StructField("exec_date", DateType()),
                                                   StructField("batch_id", LongType())])
 REQUIRED_EXECUTION_COLUMNS = ["exec_id", "instance_id", "executed_at", "query", "exec_us", "rows"]
 EXECUTION_COLUMNS = [f.name for f in QUERY_LOG.fields]
@@ -48,9 +50,12 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
 
+        # The fingerprint is stored once here so analytics over the clean table
+        # never mask the statement text again.
         good = (checked.where(F.col("_reason").isNull()).select(*EXECUTION_COLUMNS)
                 .dropDuplicates(["exec_id"])
-                .withColumn("exec_date", F.to_date("executed_at")))
+                .withColumn("exec_date", F.to_date("executed_at"))
+                .withColumn("fingerprint", fingerprint("query")))
         # Repeats are identical rows, so an earlier copy sits in the same date
         # partition; only the dates this batch touches (a bounded list) are read.
         dates = [r[0] for r in good.select("exec_date").distinct().collect()]
@@ -110,11 +115,17 @@ def ingest_query_log(spark: SparkSession, source: str, table_path: str, quaranti
     return read_clean_executions(spark, table_path)
 
 
-def read_clean_executions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The clean execution table written by ``ingest_query_log``."""
+def read_clean_executions(spark: SparkSession, table_path: str,
+                          with_fingerprint: bool = False) -> DataFrame:
+    """The clean execution table written by ``ingest_query_log``.
+
+    ``with_fingerprint=True`` keeps the stored fingerprint column, which the
+    workload operators pick up instead of masking the text again.
+    """
+    cols = EXECUTION_COLUMNS + (["fingerprint"] if with_fingerprint else [])
     if not storage.exists(spark, table_path):
-        return spark.createDataFrame([], QUERY_LOG)
-    return spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path).select(*EXECUTION_COLUMNS)
+        return spark.createDataFrame([], StructType([CLEAN_EXECUTIONS[c] for c in cols]))
+    return spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path).select(*cols)
 
 
 def ingest_order_tables(customers: DataFrame, products: DataFrame, orders: DataFrame,

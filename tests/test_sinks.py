@@ -195,3 +195,17 @@ def test_streaming_current_telemetry_ignores_late_snapshots(spark, tmp_path):
 def test_stream_source_glob_matches_one_file():
     path = table_path("/data/sf", "query_log")
     assert ingest.single_file_glob(path) == "/data/sf/query_log.parque[t]"
+
+
+def test_clean_table_reuses_stored_fingerprints(spark, tmp_path):
+    from dbvitals.operators import statements
+
+    root = data_dir(ROOT)
+    work = tmp_path / "ingest"
+    ingest.ingest_query_log(spark, ingest.single_file_glob(table_path(root, "query_log")),
+                            str(work / "clean"), str(work / "q"), str(work / "cp"), base_path=root)
+    clean = ingest.read_clean_executions(spark, str(work / "clean"), with_fingerprint=True)
+    assert "fingerprint" in clean.columns
+    direct = statements.statement_fingerprints(read_table(spark, root, "query_log"))
+    reused = statements.statement_fingerprints(clean, deduplicated=True)
+    assert rows(direct) == rows(reused)
