@@ -24,6 +24,7 @@ from dbvitals.operators import (
     statements,
     suite,
     tables,
+    trends,
     workload,
 )
 from dbvitals.plans import analysis
@@ -396,3 +397,18 @@ def streaming_current_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.streaming_current_telemetry(spark, _stream_source(root, "table_stats"),
                                                  f"{work}/table", f"{work}/checkpoint",
                                                  base_path=root)
+
+
+# Counter history -------------------------------------------------------------
+
+def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return trends.statement_regressions(_t(spark, root, "statement_stats"), as_of=AS_OF)
+
+
+def vacuum_overdue_tables(spark: SparkSession, root: str) -> DataFrame:
+    return trends.vacuum_overdue_tables(_t(spark, root, "table_stats"), as_of=AS_OF)
+
+
+def cache_hit_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cache_hit_trend(_t(spark, root, "table_stats"), _t(spark, root, "index_stats"),
+                                  as_of=AS_OF)
