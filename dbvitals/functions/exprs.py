@@ -133,6 +133,24 @@ def unique_executions(query_log: DataFrame) -> DataFrame:
     return query_log.dropDuplicates()
 
 
+# Largest side broadcast after counting it: a million rows of a few narrow
+# columns (one per monitored instance) is a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The side is cached and counted with ``limit(max_rows + 1)`` (so an oversized
+    side stops counting early); beyond the bound it is returned unmarked and AQE
+    plans the join from measured sizes, splitting skewed partitions if needed.
+    """
+    kept = df.persist()
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
+
+
 class _CurrentSnapshot:
     """Marker for inputs that already hold one snapshot per instance."""
 
@@ -152,8 +170,10 @@ def latest_snapshot(df: DataFrame, as_of: dt.datetime | None,
 
     The newest timestamp per instance comes from a partially aggregated
     ``groupBy`` (one row per instance, tiny after the map side), and the rows are
-    kept by a semi join on (instance, timestamp). That avoids a window partitioned
-    by instance, which would put a hot instance's whole history in one task.
+    kept by a semi join on (instance, timestamp) against that broadcast table, so
+    the telemetry itself is never shuffled for the selection. That avoids a window
+    partitioned by instance, which would put a hot instance's whole history in one
+    task.
     ``where`` filters the returned rows after the newest snapshot has been chosen
     over all of the instance's rows.
     """
@@ -161,7 +181,7 @@ def latest_snapshot(df: DataFrame, as_of: dt.datetime | None,
         return df if where is None else df.where(where)
     if as_of is not None:
         df = df.where(F.col(ts) <= F.lit(as_of))
-    newest = df.groupBy(*keys).agg(F.max(ts).alias(ts))
+    newest = broadcast_if_bounded(df.groupBy(*keys).agg(F.max(ts).alias(ts)))
     rows = df if where is None else df.where(where)
     return rows.join(newest, [*keys, ts], "left_semi").dropDuplicates()
 
