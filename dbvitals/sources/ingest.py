@@ -58,7 +58,8 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
                 .withColumn("fingerprint", fingerprint("query")))
         # Repeats are identical rows, so an earlier copy sits in the same date
         # partition; only the dates this batch touches (a bounded list) are read.
-        dates = [r[0] for r in good.select("exec_date").distinct().collect()]
+        dates = [r[0] for r in checked.where(F.col("_reason").isNull())
+                 .select(F.to_date("executed_at")).distinct().collect()]
         if dates and storage.exists(spark, table_path):
             earlier = (spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path)
                        .where(F.col("exec_date").isin(dates) & (F.col("batch_id") < batch_id))
