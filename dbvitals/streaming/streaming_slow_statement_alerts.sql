@@ -14,7 +14,7 @@ fp AS (
   SELECT instance_id, query, hour, count(*)::BIGINT AS calls, sum(exec_us)::HUGEINT AS us
   FROM fp GROUP BY instance_id, query, hour
 ), g AS (
-  SELECT *, CAST(((2 * us + 1000 * calls) // (2000 * calls))::DECIMAL(38,0) * 0.01 AS DECIMAL(20,2)) AS avg_ms
+  SELECT *, CAST(((2 * us + 10 * calls) // (20 * calls))::DECIMAL(38,0) * 0.01 AS DECIMAL(20,2)) AS avg_ms
   FROM a WHERE calls >= 5 AND us >= 500000 * calls
 )
 SELECT instance_id, query, hour, calls, avg_ms, CASE WHEN avg_ms > 1000 THEN 'CRITICAL' ELSE 'WARN' END AS severity
