@@ -15,3 +15,13 @@ NAMES = [n for n in available() if hasattr(jobs, n)]
 def test_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, root), reference_sql(name), root)
+
+
+# Queries whose rows only appear in the largest tables are also checked there.
+LARGE_ONLY = ["index_usage", "index_usage_like", "streaming_slow_statement_alerts"]
+
+
+@pytest.mark.parametrize("name", LARGE_ONLY)
+def test_matches_reference_sql_at_larger_scale(spark, name):
+    root = data_dir("sf0.1")
+    assert_same(getattr(jobs, name)(spark, root), reference_sql(name), root)
