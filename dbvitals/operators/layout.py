@@ -18,6 +18,9 @@ ACTIVE_STATUSES = ["PENDING", "PROCESSING"]
 # Row-group size of the clustered copy: small enough that one customer's
 # lookup touches few groups, large enough for efficient scans.
 DEFAULT_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Cap on rows per file, so a large range partition is split into several
+# sorted files instead of one oversized file.
+MAX_ROWS_PER_FILE = 5_000_000
 
 
 def _write_clustered(orders: DataFrame, path: str, sort_cols, files: int | None,
@@ -29,6 +32,7 @@ def _write_clustered(orders: DataFrame, path: str, sort_cols, files: int | None,
      .sortWithinPartitions(*sort_cols)
      .write.mode("overwrite")
      .option("parquet.block.size", str(row_group_bytes))
+     .option("maxRecordsPerFile", str(MAX_ROWS_PER_FILE))
      .parquet(path))
     return spark.read.schema(SHOP_ORDERS).parquet(path)
 

@@ -48,8 +48,13 @@ def actionable_findings(log: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def finding_history(log: DataFrame) -> DataFrame:
-    """The whole log, newest first, numbered over that order."""
-    return global_row_number(unique_findings(log).select(*LOG_COLUMNS), _newest_first())
+    """The whole log, newest first, numbered over that order.
+
+    The numbered rows come out range-partitioned in rank order already, so no
+    final sort is added.
+    """
+    return global_row_number(unique_findings(log).select(*LOG_COLUMNS), _newest_first(),
+                             sort_result=False)
 
 
 def critical_findings(log: DataFrame) -> DataFrame:

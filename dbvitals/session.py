@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
+    # Streaming state (de-duplication keys, open windows) lives in RocksDB off the
+    # JVM heap, so large state does not pressure garbage collection.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
