@@ -107,10 +107,13 @@ def fingerprint(query: Column | str) -> Column:
 
     Quoted strings are masked before numbers, so digits inside a string never
     survive; a number glued to a name (t_12) is part of the name and kept.
+    The result is declared non-NULL (statement text always is), so joins on a
+    fingerprint do not make Catalyst add an IS NOT NULL filter that would run
+    the regular expressions a second time.
     """
     masked = F.regexp_replace(_col(query), QUOTED_STRING, "?")
     masked = F.regexp_replace(masked, STANDALONE_NUMBER, "?")
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+    return F.coalesce(F.trim(F.regexp_replace(masked, r"\s+", " ")), F.lit(""))
 
 
 def statement_fingerprint(df: DataFrame) -> Column:
