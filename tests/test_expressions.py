@@ -39,6 +39,7 @@ def test_pct_half_up_ties(spark):
     assert row["a"] == Decimal("13") and row["b"] == Decimal("99.50")
 
 
+# Statement texts below are made up for the test.
 @pytest.mark.parametrize("query, expected", [
     ("SELECT * FROM t_12 WHERE id = 42", "SELECT * FROM t_12 WHERE id = ?"),
     ("select  *\n from x where a = 'it''s 7'  ", "select * from x where a = ?"),

@@ -132,6 +132,7 @@ def test_ingest_order_tables_quarantines_broken_rules(spark):
 
 
 def test_ingest_plan_captures_sets_aside_orphans(spark, tmp_path):
+    # Captures and plan lines made up for the test.
     caps = spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 9, 1), " Before", "q", None),
                                   (2, 1, 1, dt.datetime(2026, 9, 2), "AFTER ", "q", "err")],
                                  schemas.PLAN_CAPTURES)
