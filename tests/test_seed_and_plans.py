@@ -65,3 +65,27 @@ def test_plan_node_parents(spark):
     assert got[6]["node_type"] == "Index Scan" and got[4]["node_type"] == "Seq Scan"
     assert got[5]["total_ms"] == 2.0 and abs(got[5]["self_ms"] - 1.0) < 1e-9
     assert abs(got[3]["self_ms"] - 3.0) < 1e-9
+
+
+def test_seed_customers_and_products(spark):
+    a = seed.seed_customers(spark, n=1000, as_of=AS_OF, seed=5, partitions=2).collect()
+    b = seed.seed_customers(spark, n=1000, as_of=AS_OF, seed=5, partitions=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    by_id = {r["customer_id"]: r for r in a}
+    assert by_id[1]["country"] == "USA" and by_id[2]["country"] == "India" and by_id[6]["country"] == "USA"
+    assert by_id[7]["email"] == "customer7@example.com" and by_id[7]["full_name"] == "Customer 7"
+    premium = sum(r["is_premium"] for r in a) / len(a)
+    assert 0.17 < premium < 0.27
+    assert all(AS_OF - dt.timedelta(days=365) <= r["created_at"] <= AS_OF for r in a)
+    products = seed.seed_products(spark, n=400, as_of=AS_OF, seed=5).collect()
+    cats = {r["product_id"]: r["category"] for r in products}
+    assert cats[1] == "Electronics" and cats[8] == "Grocery" and cats[9] == "Electronics"
+    assert all(5 <= r["price"] <= 1000 and 10 <= r["stock_qty"] <= 500 for r in products)
+
+
+def test_apply_defaults_fills_only_missing_columns(spark):
+    rows = spark.createDataFrame([("P", "Books", None), ("Q", "Toys", None)],
+                                 "name string, category string, price decimal(10,2)")
+    out = seed.apply_defaults(rows, as_of=AS_OF, start_id=100, table="shop_products").collect()
+    assert sorted(r["product_id"] for r in out) == [100, 101]
+    assert all(r["stock_qty"] == 0 and r["created_at"] == AS_OF and r["price"] is None for r in out)
