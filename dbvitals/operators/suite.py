@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dbvitals.functions.exprs import CURRENT_SNAPSHOT, latest_snapshot
@@ -46,14 +45,13 @@ def run_diagnostics(instances: DataFrame, statement_stats: DataFrame, table_cata
     written to a table under the shared folder, the snapshots released, and the
     written table returned.
     """
+    spark = instances.sparkSession
+    path = fresh_path(spark, "diagnostics")
     snaps = [latest_snapshot(df, as_of).persist() for df in (statement_stats, table_stats, index_stats)]
-    statement_stats, table_stats, index_stats = snaps
-    as_of = CURRENT_SNAPSHOT
     try:
-        findings = _suite(instances, statement_stats, table_catalog, table_stats, index_stats,
-                          plan_captures, plan_lines, as_of)
-        spark = instances.sparkSession
-        path = fresh_path(spark, "diagnostics")
+        statement_snap, table_snap, index_snap = snaps
+        findings = _suite(instances, statement_snap, table_catalog, table_snap, index_snap,
+                          plan_captures, plan_lines, CURRENT_SNAPSHOT)
         findings.write.parquet(path)
     finally:
         for df in snaps:
