@@ -144,14 +144,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
 
-    The side is cached and counted with ``limit(max_rows + 1)`` (so an oversized
-    side stops counting early); beyond the bound it is returned unmarked and AQE
-    plans the join from measured sizes, splitting skewed partitions if needed.
+    The side is counted with ``limit(max_rows + 1)`` (so an oversized side stops
+    counting early) and recomputed by the join rather than cached, so nothing is
+    left in executor memory; it is meant for small aggregates whose inputs are
+    cheap to re-read column-wise. Beyond the bound it is returned unmarked and
+    AQE plans the join from measured sizes, splitting skewed partitions if needed.
     """
-    kept = df.persist()
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 class _CurrentSnapshot:
