@@ -28,6 +28,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_lit(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone.
+
+    ``F.lit(datetime)`` would build a zoned timestamp through the Python and
+    session time zones; going through text keeps the wall-clock value exact.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def hour_start(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, computed from its own fields."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def ntz_to_instant(c: Column | str) -> Column:
+    """The zoned timestamp of a UTC wall-clock ``timestamp_ntz`` (event-time columns
+    must be zoned), without consulting the session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz_lit(EPOCH), _col(c)))
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """The UTC wall-clock ``timestamp_ntz`` of a zoned timestamp, zone-independently."""
+    secs = (F.unix_micros(_col(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz_lit(EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
 def readable_size(b: Column | str) -> Column:
     """Human-readable byte count: '{b} bytes' below 10240, else kB, MB, GB, TB or PB.
 
@@ -184,7 +214,7 @@ def latest_snapshot(df: DataFrame, as_of: dt.datetime | None,
     if as_of is CURRENT_SNAPSHOT:
         return df if where is None else df.where(where)
     if as_of is not None:
-        df = df.where(F.col(ts) <= F.lit(as_of))
+        df = df.where(F.col(ts) <= ntz_lit(as_of))
     newest = broadcast_if_bounded(df.groupBy(*keys).agg(F.max(ts).alias(ts)))
     rows = df if where is None else df.where(where)
     return rows.join(newest, [*keys, ts], "left_semi").dropDuplicates()

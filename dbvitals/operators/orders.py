@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.functions.exprs import ntz_lit
+
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
 
 
@@ -33,7 +35,7 @@ def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
     """
     start = as_of - dt.timedelta(days=days)
     o = orders.where((F.col("status") == status)
-                     & F.col("order_date").between(F.lit(start), F.lit(as_of)))
+                     & F.col("order_date").between(ntz_lit(start), ntz_lit(as_of)))
     if customer_ids is not None:
         o = o.where(F.col("customer_id").isin(list(customer_ids)))
     c = customers.select("customer_id", "full_name", "email")

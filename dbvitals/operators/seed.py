@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dbvitals.functions.exprs import global_row_number
+from dbvitals.functions.exprs import global_row_number, ntz_lit
 from dbvitals.schemas import TABLES
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
@@ -38,7 +38,7 @@ def _round_half_up(x: F.Column) -> F.Column:
 
 
 def _days_before(as_of: dt.datetime, days: F.Column) -> F.Column:
-    return (F.lit(as_of) - F.make_dt_interval(days.cast("int"))).cast("timestamp_ntz")
+    return (ntz_lit(as_of) - F.make_dt_interval(days.cast("int"))).cast("timestamp_ntz")
 
 
 def seed_customers(spark: SparkSession, n: int = 10_000, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -115,7 +115,7 @@ def seed_orders(spark: SparkSession, products: DataFrame, n: int = 50_000,
         (1 + F.floor(u("product_id") * n_products)).cast("long").alias("_idx"),
         (1 + _round_half_up(u("quantity") * 4)).cast("int").alias("quantity"),
         F.element_at(statuses, (1 + _round_half_up(u("status") * 4)).cast("int")).alias("status"),
-        (F.lit(as_of)
+        (ntz_lit(as_of)
          - F.make_dt_interval(_round_half_up(u("order_days") * 180).cast("int"))
          - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                               _round_half_up(u("order_seconds") * 86400).cast("decimal(18,6)")))
@@ -170,7 +170,7 @@ def apply_defaults(rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, start_id
     out = rows if key in rows.columns else dense_ids(rows, key, start_id)
     for col, value in defaults.items():
         if col not in out.columns:
-            out = out.withColumn(col, F.lit(as_of).cast("timestamp_ntz") if value == "as_of"
+            out = out.withColumn(col, ntz_lit(as_of).cast("timestamp_ntz") if value == "as_of"
                                  else F.lit(value))
     declared = TABLES[table]
     return out.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbvitals.functions.exprs import div_half_up, latest_snapshot, pct_half_up
+from dbvitals.functions.exprs import div_half_up, latest_snapshot, ntz_lit, pct_half_up
 from dbvitals.operators.statements import statement_counter_deltas
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
@@ -23,7 +23,7 @@ def statement_regressions(statement_stats: DataFrame, as_of: dt.datetime = DEFAU
     statement come from a partial top-2 per (instance, queryid), and are laid
     side by side with a conditional aggregate.
     """
-    snaps = statement_stats.where(F.col("snapshot_at") <= F.lit(as_of))
+    snaps = statement_stats.where(F.col("snapshot_at") <= ntz_lit(as_of))
     deltas = statement_counter_deltas(snaps).where(F.col("calls") > 0)
     w = Window.partitionBy("instance_id", "queryid").orderBy(F.col("snapshot_at").desc())
     last_two = deltas.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= 2)
@@ -57,7 +57,7 @@ def vacuum_overdue_tables(table_stats: DataFrame, as_of: dt.datetime = DEFAULT_A
     bloat = div_half_up(F.col("n_dead_tup").cast("decimal(38,0)") * 100, "n_live_tup", 2) \
         .cast("decimal(20,2)")
     last = F.greatest("last_vacuum", "last_autovacuum")
-    age = F.floor(F.timestamp_diff("SECOND", last, F.lit(as_of)) / F.lit(86400)).cast("int")
+    age = F.floor(F.timestamp_diff("SECOND", last, ntz_lit(as_of)) / F.lit(86400)).cast("int")
     return (snap.select("instance_id", "schemaname", "relname", bloat.alias("bloat_pct"),
                         last.alias("last_vacuum_at"), age.alias("days_since_vacuum"))
             .where((F.col("bloat_pct") > F.lit(min_bloat_pct))
@@ -87,7 +87,7 @@ def cache_hit_trend(table_stats: DataFrame, index_stats: DataFrame,
     hit ratio of each interval. NULL when the interval did no I/O.
     """
     def per_instance(df, keys, hit, read, name):
-        io = _interval_io(df.where(F.col("snapshot_at") <= F.lit(as_of)), keys, hit, read)
+        io = _interval_io(df.where(F.col("snapshot_at") <= ntz_lit(as_of)), keys, hit, read)
         sums = io.groupBy("instance_id", "snapshot_at").agg(
             F.sum(F.col("_hit").cast("decimal(20,0)")).alias("_h"),
             F.sum(F.col("_read").cast("decimal(20,0)")).alias("_r"))

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from dbvitals.functions.exprs import ntz_lit
 from pyspark.sql.types import StructType
 
 from dbvitals.sources import storage
@@ -78,19 +80,19 @@ INDEX_COLUMNS = ["instance_id", "schemaname", "indexrelname", "relname", "snapsh
 def merge_statement_stats(snapshots: DataFrame, path: str, as_of=None) -> DataFrame:
     """Newest statement counters per (instance, queryid); counter resets are not corrected."""
     if as_of is not None:
-        snapshots = snapshots.where(F.col("snapshot_at") <= F.lit(as_of))
+        snapshots = snapshots.where(F.col("snapshot_at") <= ntz_lit(as_of))
     return upsert_latest(snapshots.select(*STATEMENT_COLUMNS), path, STATEMENT_KEYS)
 
 
 def merge_table_stats(snapshots: DataFrame, path: str, as_of=None) -> DataFrame:
     """Newest table counters per (instance, schema, table); names compare exactly."""
     if as_of is not None:
-        snapshots = snapshots.where(F.col("snapshot_at") <= F.lit(as_of))
+        snapshots = snapshots.where(F.col("snapshot_at") <= ntz_lit(as_of))
     return upsert_latest(snapshots.select(*TABLE_COLUMNS), path, TABLE_KEYS)
 
 
 def merge_index_stats(snapshots: DataFrame, path: str, as_of=None) -> DataFrame:
     """Newest index counters per (instance, schema, index); NULL block counts are kept."""
     if as_of is not None:
-        snapshots = snapshots.where(F.col("snapshot_at") <= F.lit(as_of))
+        snapshots = snapshots.where(F.col("snapshot_at") <= ntz_lit(as_of))
     return upsert_latest(snapshots.select(*INDEX_COLUMNS), path, INDEX_KEYS)

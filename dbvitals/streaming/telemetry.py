@@ -25,7 +25,13 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from dbvitals.functions.exprs import div_half_up, fingerprint, mean_at_least
+from dbvitals.functions.exprs import (
+    div_half_up,
+    fingerprint,
+    instant_to_ntz,
+    mean_at_least,
+    ntz_to_instant,
+)
 from dbvitals.schemas import QUERY_LOG, TABLE_STATS
 from dbvitals.sources import current_state, storage
 from dbvitals.sources.ingest import stream_files
@@ -35,8 +41,8 @@ ALLOWED_LATENESS = "4 days"
 
 
 def _event_time(df: DataFrame, ts: str = "executed_at") -> DataFrame:
-    """Add ``_event_time``, the zone-less UTC column as the TIMESTAMP watermarks require."""
-    return df.withColumn("_event_time", F.col(ts).cast("timestamp"))
+    """Add ``_event_time``, the zone-less UTC column as the zoned timestamp watermarks need."""
+    return df.withColumn("_event_time", ntz_to_instant(ts))
 
 
 def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -92,7 +98,7 @@ def window_stats_stream(executions: DataFrame, lateness: str = ALLOWED_LATENESS)
                  (F.sum("exec_us").cast("decimal(20,0)") / 1000).cast("decimal(20,3)")
                  .alias("total_exec_ms"),
                  F.max("exec_us").alias("max_exec_us"))
-            .select("instance_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+            .select("instance_id", instant_to_ntz("w.start").alias("window_start"),
                     "executions", "failures", "total_exec_ms", "max_exec_us"))
 
 
@@ -136,7 +142,7 @@ def alert_stream(executions: DataFrame, min_calls: int = 5, min_avg_ms: float =
               & mean_at_least(F.col("total_us").cast("decimal(20,0)") / 1000, "calls", min_avg_ms,
                               total_scale=3))
     return hourly.select("instance_id", "query",
-                         F.col("w.start").cast("timestamp_ntz").alias("hour"), "calls",
+                         instant_to_ntz("w.start").alias("hour"), "calls",
                          avg.alias("avg_ms"),
                          F.when(avg > 1000, "CRITICAL").otherwise("WARN").alias("severity"),
                          active.alias("active"))
