@@ -32,7 +32,7 @@ from dbvitals.schemas import SHOP_ORDERS
 from dbvitals.session import fresh_path
 from dbvitals.sources import current_state, findings_log, ingest
 from dbvitals.sources.tables import load_table as load_files
-from dbvitals.sources.tables import read_table, table_path
+from dbvitals.sources.tables import read_table, spread_thin_scan, table_path
 from dbvitals.streaming import telemetry
 
 AS_OF = dt.datetime(2026, 12, 1)
@@ -44,6 +44,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _fingerprinted_log(spark: SparkSession, root: str) -> DataFrame:
+    """query_log for queries that fingerprint every statement (regular expressions
+    over the text), spread over all cores when the export has few splits."""
+    return spread_thin_scan(read_table(spark, root, "query_log"))
+
+
 def _stream_source(root: str, name: str) -> str:
     return ingest.single_file_glob(table_path(root, name))
 
@@ -72,7 +78,7 @@ def orders_by_customer(spark: SparkSession, root: str) -> DataFrame:
 # Statements ----------------------------------------------------------------
 
 def statement_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    return statements.statement_fingerprints(_t(spark, root, "query_log"))
+    return statements.statement_fingerprints(_fingerprinted_log(spark, root))
 
 
 def slow_queries(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +90,7 @@ def slow_query_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slow_statements_from_log(spark: SparkSession, root: str) -> DataFrame:
-    return statements.slow_statements_from_log(_t(spark, root, "query_log"))
+    return statements.slow_statements_from_log(_fingerprinted_log(spark, root))
 
 
 def statement_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -350,19 +356,19 @@ def late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latency_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return workload.latency_outliers(_t(spark, root, "query_log"))
+    return workload.latency_outliers(_fingerprinted_log(spark, root))
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return workload.approx_latency_quantiles(_t(spark, root, "query_log"))
+    return workload.approx_latency_quantiles(_fingerprinted_log(spark, root))
 
 
 def approx_distinct_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    return workload.approx_distinct_fingerprints(_t(spark, root, "query_log"))
+    return workload.approx_distinct_fingerprints(_fingerprinted_log(spark, root))
 
 
 def heavy_hitter_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    return workload.heavy_hitter_fingerprints(_t(spark, root, "query_log"))
+    return workload.heavy_hitter_fingerprints(_fingerprinted_log(spark, root))
 
 
 def sample_query_log(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +380,7 @@ def workload_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return clusters.statement_clusters(_t(spark, root, "query_log"))
+    return clusters.statement_clusters(_fingerprinted_log(spark, root))
 
 
 # Streaming -------------------------------------------------------------------

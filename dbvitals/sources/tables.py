@@ -28,6 +28,21 @@ def load_table(spark: SparkSession, path: str, schema: StructType,
     return reader.load(path)
 
 
+def spread_thin_scan(scan: DataFrame) -> DataFrame:
+    """A file scan split over every core when it has fewer splits than cores.
+
+    A small export stored as one file with a couple of row groups scans as a
+    couple of tasks; CPU-heavy work after it (statement fingerprinting) then
+    idles the rest of the cluster. Such a scan is round-robined over the
+    default parallelism; a large input, which already has more splits than
+    cores, is returned unchanged. Call it on plain scans only.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of exported tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
