@@ -89,3 +89,13 @@ def test_apply_defaults_fills_only_missing_columns(spark):
     out = seed.apply_defaults(rows, as_of=AS_OF, start_id=100, table="shop_products").collect()
     assert sorted(r["product_id"] for r in out) == [100, 101]
     assert all(r["stock_qty"] == 0 and r["created_at"] == AS_OF and r["price"] is None for r in out)
+
+
+def test_generated_tables_pass_every_constraint(spark):
+    from dbvitals.operators import quality
+
+    customers = seed.seed_customers(spark, n=300, as_of=AS_OF, seed=9)
+    products = seed.seed_products(spark, n=40, as_of=AS_OF, seed=9)
+    orders = seed.seed_orders(spark, products, n=2000, n_customers=300, as_of=AS_OF, seed=9)
+    found = quality.check_constraints(customers, products, orders).where(F.col("violations") > 0)
+    assert found.count() == 0
