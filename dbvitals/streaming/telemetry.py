@@ -62,12 +62,27 @@ def read_batched_table(spark: SparkSession, path: str, schema: StructType,
     return rows.join(newest, [*keys, "batch_id"], "left_semi").select(*schema.names)
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _run(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
-    query = (stream_df.writeStream.outputMode(output_mode)
-             .foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    """Process the files present now, then stop.
+
+    The run skips the trailing batch without data: in update mode it would only
+    evict expired state, which the next run's first batch does anyway. The
+    setting is copied into the query when it starts, so it is restored at once.
+    """
+    conf = stream_df.sparkSession.conf
+    before = conf.get(NO_DATA_BATCHES, "true")
+    conf.set(NO_DATA_BATCHES, "false")
+    try:
+        query = (stream_df.writeStream.outputMode(output_mode)
+                 .foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        conf.set(NO_DATA_BATCHES, before)
     query.awaitTermination()
 
 
