@@ -37,10 +37,13 @@ def spread_thin_scan(scan: DataFrame) -> DataFrame:
     default parallelism; a large input, which already has more splits than
     cores, is returned unchanged. Call it on plain scans only.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    try:
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        splits = scan.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return scan
-    return scan.repartition(cores)
+    return scan if splits >= cores else scan.repartition(cores)
 
 
 def table_path(root: str, name: str) -> str:
