@@ -34,3 +34,26 @@ def test_no_python_in_the_plan(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "FlatMapGroupsInPandas" not in text
+
+
+def test_newest_snapshot_is_a_broadcast_semi_join_not_an_instance_window(spark):
+    df = jobs.unused_indexes(spark, data_dir("sf0.01"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "Window [" not in text
+
+
+def pushed_filters(df, table: str) -> str:
+    """The PushedFilters line of the file scan of ``table`` in the formatted plan."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    for block in text.split("\n\n"):
+        if "Scan parquet" in block and f"{table}.parquet" in block:
+            return next(line for line in block.splitlines() if line.startswith("PushedFilters"))
+    raise AssertionError(f"no scan of {table}")
+
+
+def test_orders_filters_reach_the_scan(spark):
+    pushed = pushed_filters(jobs.customer_orders(spark, data_dir("sf0.01")), "shop_orders")
+    assert "EqualTo(status,DELIVERED)" in pushed
+    assert "GreaterThanOrEqual(order_date" in pushed and "LessThanOrEqual(order_date" in pushed
