@@ -51,17 +51,66 @@ def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+COMPACTED = "_compacted"
+
+
+def _compactions(spark: SparkSession, path: str) -> list[int]:
+    found = []
+    for name in storage.child_dirs(spark, f"{path}/{COMPACTED}"):
+        if name.startswith("through=") and storage.committed(spark, f"{path}/{COMPACTED}/{name}"):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _batched_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a per-batch table with their batch id: the newest compaction plus later batches.
+
+    Batches already folded into a compaction are skipped by partition pruning,
+    so reading does not slow down as batches accumulate.
+    """
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
+    done = _compactions(spark, path)
+    batches = spark.read.schema(full).parquet(path)
+    if not done:
+        return batches
+    through = done[-1]
+    base = (spark.read.schema(schema).parquet(f"{path}/{COMPACTED}/through={through}")
+            .withColumn("batch_id", F.lit(through).cast("long")))
+    return base.unionByName(batches.where(F.col("batch_id") > through))
+
+
 def read_batched_table(spark: SparkSession, path: str, schema: StructType,
                        keys: Sequence[str]) -> DataFrame:
     """Current rows of a per-batch result table: per key, the row of the newest batch."""
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
-    full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    rows = spark.read.schema(full).parquet(path)
+    rows = _batched_rows(spark, path, schema)
     newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, [*keys, "batch_id"], "left_semi").select(*schema.names)
 
 
+def compact_batched_table(spark: SparkSession, path: str, schema: StructType,
+                          keys: Sequence[str]) -> int | None:
+    """Fold every batch written so far into one resolved copy; return its last batch id.
+
+    The copy goes to ``<path>/_compacted/through=<id>`` (ignored by plain reads of
+    the table, which skip folders starting with an underscore); later reads start
+    from it and only scan newer batches. Nothing is deleted. Safe to run while the
+    stream keeps writing newer batches.
+    """
+    if not storage.exists(spark, path):
+        return None
+    ids = [int(n.split("=", 1)[1]) for n in storage.child_dirs(spark, path) if n.startswith("batch_id=")]
+    if not ids:
+        return None
+    through = max(ids)
+    rows = _batched_rows(spark, path, schema).where(F.col("batch_id") <= through)
+    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    current = rows.join(newest, [*keys, "batch_id"], "left_semi").select(*schema.names)
+    current.write.mode("overwrite").parquet(f"{path}/{COMPACTED}/through={through}")
+    return through
+
+
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 

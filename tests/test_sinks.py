@@ -230,3 +230,21 @@ def test_ingest_with_arrival_window_state(spark, tmp_path):
                                   str(work / "cp"), max_files_per_trigger=1, dedupe_window="1 hour")
     exact = jobs.ingest_query_log(spark, data_dir(ROOT))
     assert rows(out) == rows(exact)
+
+
+def test_compacted_batch_table_reads_the_same(spark, tmp_path):
+    src = read_table(spark, data_dir(ROOT), "query_log")
+    landing = tmp_path / "landing"
+    bounds = src.agg(F.expr("percentile_approx(logged_at, array(0.33, 0.66))")).first()[0]
+    src.where(F.col("logged_at") <= F.lit(bounds[0])).write.parquet(str(landing / "a"))
+    work = tmp_path / "w"
+    args = (str(landing / "*"), str(work / "t"), str(work / "cp"))
+    telemetry.streaming_window_stats(spark, *args)
+    src.where((F.col("logged_at") > F.lit(bounds[0])) & (F.col("logged_at") <= F.lit(bounds[1]))) \
+        .write.parquet(str(landing / "b"))
+    telemetry.streaming_window_stats(spark, *args)
+    assert telemetry.compact_batched_table(spark, str(work / "t"), telemetry.WINDOW_STATS,
+                                           ["instance_id", "window_start"]) == 1
+    src.where(F.col("logged_at") > F.lit(bounds[1])).write.parquet(str(landing / "c"))
+    out = telemetry.streaming_window_stats(spark, *args)
+    assert rows(out) == rows(jobs.streaming_window_stats(spark, data_dir(ROOT)))
