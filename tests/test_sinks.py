@@ -101,9 +101,12 @@ def test_ingest_query_log_resumes_without_loss_or_doubles(spark, tmp_path):
     q = (partial.writeStream.foreachBatch(
         lambda df, bid: ingest._ingest_batch(df, bid, str(work / "clean"), str(work / "quarantine")))
         .option("checkpointLocation", str(work / "cp")).trigger(processingTime="0 seconds").start())
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
+    for _ in range(240):
+        if q.exception() is not None or (q.lastProgress and q.lastProgress["batchId"] >= 1):
+            break
         q.awaitTermination(0.5)
     q.stop()
+    assert q.exception() is None
     out = ingest.ingest_query_log(spark, *args, max_files_per_trigger=2)
     out_again = ingest.ingest_query_log(spark, *args, max_files_per_trigger=2)
     broken = F.col("exec_us") < 0
