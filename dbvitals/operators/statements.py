@@ -68,7 +68,7 @@ def rank_slow_statements(stats: DataFrame, min_calls: int = 5, min_avg_ms: float
                            & mean_at_least("total_exec_time", "calls", min_avg_ms, total_scale=3))
     mean = F.col("total_exec_time").cast("double") / F.col("calls")
     ranked = top_k(eligible, ["instance_id"], [mean.desc(), F.col("query")], limit)
-    hits = F.col("shared_blks_hit") + F.col("shared_blks_read")
+    hits = F.col("shared_blks_hit").cast("decimal(20,0)") + F.col("shared_blks_read").cast("decimal(20,0)")
     return ranked.select(
         "instance_id",
         F.col("rank").cast("int").alias("rank"),
