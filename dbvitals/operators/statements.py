@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbvitals import findings_text as text
 from dbvitals.functions.exprs import (
     as_decimal_text,
     div_half_up,
@@ -20,9 +21,8 @@ from dbvitals.functions.exprs import (
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
 
-# Finding texts of the slow-statement check.
-LOW_CACHE_ADVICE = "Low cache hit: review shared_buffers and working set size."
-INDEX_ADVICE = "Review predicates and add/selective indexes where needed."
+LOW_CACHE_ADVICE = text.SLOW_QUERY_LOW_CACHE_ADVICE
+INDEX_ADVICE = text.SLOW_QUERY_INDEX_ADVICE
 
 
 def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -112,10 +112,10 @@ def slow_query_findings(slow: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     avg = F.col("avg_ms")
     return slow.select(
         "instance_id",
-        F.concat(F.lit("slow_query_"), F.col("rank").cast("string")).alias("check_name"),
+        text.fill(text.SLOW_QUERY_CHECK, rank=F.col("rank")).alias("check_name"),
         F.when(avg > 1000, "CRITICAL").when(avg > 500, "WARN").otherwise("OK").alias("severity"),
-        F.concat(F.lit("Query averaging "), as_decimal_text(avg), F.lit("ms over "),
-                 F.col("calls").cast("string"), F.lit(" calls")).alias("finding"),
+        text.fill(text.SLOW_QUERY_FINDING, avg_ms=as_decimal_text(avg), calls=F.col("calls"))
+        .alias("finding"),
         F.when(F.coalesce(F.col("cache_hit_pct"), F.lit(0)) < 95, LOW_CACHE_ADVICE)
         .otherwise(INDEX_ADVICE).alias("recommendation"),
         *extra,
