@@ -50,6 +50,14 @@ def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42, max_ite
     # executions; it is checkpointed so fitting and assigning read it, not the log.
     shared_dir(query_log.sparkSession)
     feats = statement_features(query_log, deduplicated).checkpoint()
+    out_cols = ["query", "cluster", "cluster_size", "cluster_avg_ms", "calls", "instances",
+                "avg_ms", "avg_rows", "avg_blocks", "cache_hit_ratio"]
+    if feats.limit(1).count() == 0:
+        # No successful executions: nothing to cluster.
+        return feats.select(
+            "query", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("long").alias("cluster_size"),
+            F.lit(None).cast("double").alias("cluster_avg_ms"), "calls", "instances", "avg_ms",
+            "avg_rows", "avg_blocks", "cache_hit_ratio").select(*out_cols)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -60,6 +68,4 @@ def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42, max_ite
     summary = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         (F.sum(F.col("avg_ms") * F.col("calls")) / F.sum("calls")).alias("cluster_avg_ms"))
-    return (assigned.join(summary, "cluster")
-            .select("query", "cluster", "cluster_size", "cluster_avg_ms", "calls", "instances",
-                    "avg_ms", "avg_rows", "avg_blocks", "cache_hit_ratio"))
+    return assigned.join(summary, "cluster").select(*out_cols)
