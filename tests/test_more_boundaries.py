@@ -74,3 +74,21 @@ def test_table_growth_needs_two_snapshots(spark):
     got = {r["relname"]: r for r in tables.table_growth(tables_df(spark, rows), T0, T0 + DAY).collect()}
     assert set(got) == {"grows"}
     assert (got["grows"]["bytes_change"], got["grows"]["live_change"], got["grows"]["dead_change"]) == (200, -5, 3)
+
+
+def test_order_quarantine_lists_every_broken_rule(spark, tmp_path):
+    from dbvitals.sources import ingest
+    from tests.builders import order
+
+    customers = table(spark, schemas.SHOP_CUSTOMERS, [{"customer_id": 1, "email": "a@x",
+                                                       "full_name": "A", "country": "X"}])
+    products = table(spark, schemas.SHOP_PRODUCTS, [{"product_id": 1, "name": "P", "category": "C"}])
+    orders = table(spark, schemas.SHOP_ORDERS, [
+        order(1), order(2, status="delivered", customer_id=9, product_id=9),
+        order(3, status=None, customer_id=None, product_id=None), order(4, customer_id=-1)])
+    good = ingest.ingest_order_tables(customers, products, orders, str(tmp_path))
+    assert sorted(r["order_id"] for r in good.collect()) == [1, 3]
+    quarantined = {r["order_id"]: sorted(r["broken_rules"]) for r in
+                   ingest.read_ingested_order_tables(spark, str(tmp_path))["quarantine"].collect()}
+    assert quarantined == {2: ["enumeration:status", "foreign_key:customer_id", "foreign_key:product_id"],
+                           4: ["foreign_key:customer_id"]}
