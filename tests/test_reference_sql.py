@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 NAMES = [n for n in available() if hasattr(jobs, n)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
