@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbvitals.llm import mixing, packing, pii, quality_rules, simhash
+from dbvitals.llm import mixing, nearest, packing, pii, quality_rules, simhash, token_files, warc
 from dbvitals.llm.common import read_corpus
+from dbvitals.session import fresh_path
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +44,25 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.packed(read_corpus(spark, root, "documents"), default_tokenizer(), with_ids=False)
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in freshly written archives says."""
+    index = warc.write_archives(read_corpus(spark, root, "pages"), fresh_path(spark, "archives"))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's token ids lie in freshly written files, with their number and checksum."""
+    index = token_files.write_token_files(read_corpus(spark, root, "documents"), default_tokenizer(),
+                                          fresh_path(spark, "token-ids"))
+    return token_files.read_token_files(index).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest.nearest(read_corpus(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

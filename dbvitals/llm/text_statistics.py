@@ -41,7 +41,9 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     upper-case letters. A NULL text counts as empty. Windows are compared by their 64-bit hashes within one text.
 
     Each step is a projection of its own: an array used more than once is then
-    computed once, and no lambda refers to a column outside its own array.
+    computed once, and no lambda refers to a column outside its own array. The
+    struct comes out of a one-element ``explode``: filters on it can't move to the
+    scan, where each use would count the whole text again.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = lambda c: F.size(c).cast("long")
@@ -58,7 +60,7 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sorted_windows = hashed.withColumn(
         "_sorted", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), placed))
     starts = sorted_windows.withColumn("_starts", F.when(F.col("_sorted").isNotNull(), _repeated(F.col("_sorted"))))
-    return starts.withColumn("_stats", F.struct(
+    return starts.withColumn("_stats", F.explode(F.array(F.struct(
         size("_words").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.col("_symbols").alias("n_symbols"),
@@ -66,5 +68,5 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.coalesce(_covered(F.col("_starts")), F.lit(0)).alias("n_repeat_words"),
         size("_lines").alias("n_lines"),
         size(F.array_distinct("_words")).alias("n_distinct_words"),
-        F.col("_upper").alias("n_upper"))).drop(
+        F.col("_upper").alias("n_upper"))))).drop(
             "_words", "_lines", "_symbols", "_upper", "_hashes", "_sorted", "_starts")
