@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbvitals.llm import mixing, nearest, packing, pii, quality_rules, simhash, token_files, warc
+from dbvitals.llm import mixing, nearest, packing, pii, quality_rules, repeats, simhash, token_files, warc
 from dbvitals.llm.common import read_corpus
 from dbvitals.session import fresh_path
 
@@ -63,6 +63,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest(read_corpus(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 200-byte passages that occur more than once in the corpus."""
+    return repeats.without_repeats(read_corpus(spark, root, "documents"), repeats.BYTES_200).select(
+        "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the windows of 13 words that a document with a smaller id has."""
+    return repeats.without_repeats(read_corpus(spark, root, "documents"), repeats.WORDS_13).select(
+        "doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
