@@ -13,6 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbvitals.session import fresh_path
+
 # Units of the readable size, with the shift that selects each one: a value of b
 # bytes is shown in the first unit whose (b >> (k - 1)) is below 20479.
 SIZE_UNITS = [("kB", 10), ("MB", 20), ("GB", 30), ("TB", 40)]
@@ -239,13 +241,18 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ra
                       sort_result: bool = True) -> DataFrame:
     """Number all rows 1..n in ``order_by`` order without a single-partition window.
 
-    The rows are range-partitioned and sorted; each partition's row count gives
-    the offset of its first row (a table with one row per partition, so the join
-    back is a broadcast of a bounded size), and a row's number is that offset plus
-    its position inside the partition. ``order_by`` should be a total order.
+    The rows are range-partitioned, sorted and written once with their partition
+    and position, since a second sort could cut the partitions elsewhere. Each
+    partition's row count gives the offset of its first row (a table with one row
+    per partition, so the join back is a broadcast of a bounded size), and a row's
+    number is that offset plus its position inside the partition. ``order_by``
+    should be a total order.
     """
-    ordered = df.orderBy(*order_by).select(
+    sorted_rows = df.orderBy(*order_by).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+    path = fresh_path(df.sparkSession, "numbered")
+    sorted_rows.write.parquet(path)
+    ordered = df.sparkSession.read.schema(sorted_rows.schema).parquet(path)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     offsets = counts.select(
         "_part", "_first",

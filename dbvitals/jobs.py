@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dbvitals.operators import (
     cache,
@@ -292,12 +293,16 @@ def recurring_findings(spark: SparkSession, root: str) -> DataFrame:
     return reports.recurring_findings(_t(spark, root, "finding_log"))
 
 
-def fleet_diagnostic_run(spark: SparkSession, root: str) -> DataFrame:
-    """Append this run's findings to a copy of the log; return the rows of the run."""
-    log_path = fresh_path(spark, "finding_log")
-    findings_log.write_log(_t(spark, root, "finding_log"), log_path)
-    findings_log.append_findings(run_diagnostics(spark, root), log_path, RUN_ID, AS_OF)
-    return findings_log.read_log(spark, log_path).where(f"run_id = '{RUN_ID}'")
+def fleet_diagnostic_run(spark: SparkSession, root: str, log_path: str | None = None,
+                         run_id: str = RUN_ID) -> DataFrame:
+    """Append this run's findings to the log at ``log_path``; return the rows of the run.
+
+    The log is made if it doesn't exist; without a path it is a new one. Other runs'
+    files stay as they are, and a repeated ``run_id`` replaces itself.
+    """
+    log_path = log_path or fresh_path(spark, "finding_log")
+    log = findings_log.append_findings(run_diagnostics(spark, root), log_path, run_id, AS_OF)
+    return log.where(F.col("run_id") == run_id)
 
 
 def append_findings(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,10 @@ WITH ts AS (
   SELECT ix.* FROM ix JOIN (SELECT instance_id, max(snapshot_at) AS snapshot_at FROM ix GROUP BY 1) m
   USING (instance_id, snapshot_at)
 ), t AS (
-  SELECT instance_id, sum(heap_blks_hit)::HUGEINT AS h, sum(heap_blks_read)::HUGEINT AS r
+  SELECT instance_id, coalesce(sum(heap_blks_hit), 0)::HUGEINT AS h, coalesce(sum(heap_blks_read), 0)::HUGEINT AS r
   FROM tn GROUP BY instance_id
 ), i AS (
-  SELECT instance_id, sum(idx_blks_hit)::HUGEINT AS h, sum(idx_blks_read)::HUGEINT AS r
+  SELECT instance_id, coalesce(sum(idx_blks_hit), 0)::HUGEINT AS h, coalesce(sum(idx_blks_read), 0)::HUGEINT AS r
   FROM ixn GROUP BY instance_id
 ), pct AS (
   SELECT d.instance_id,

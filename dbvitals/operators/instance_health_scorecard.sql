@@ -26,9 +26,9 @@ WITH rd AS (
       SELECT ts.* FROM ts JOIN (SELECT instance_id, max(snapshot_at) AS snapshot_at FROM ts GROUP BY 1) m
       USING (instance_id, snapshot_at)
     ), t AS (
-      SELECT instance_id, sum(heap_blks_hit)::HUGEINT AS h, sum(heap_blks_read)::HUGEINT AS r FROM tn GROUP BY 1
+      SELECT instance_id, coalesce(sum(heap_blks_hit), 0)::HUGEINT AS h, coalesce(sum(heap_blks_read), 0)::HUGEINT AS r FROM tn GROUP BY 1
     ), i AS (
-      SELECT instance_id, sum(idx_blks_hit)::HUGEINT AS h, sum(idx_blks_read)::HUGEINT AS r FROM ixn GROUP BY 1
+      SELECT instance_id, coalesce(sum(idx_blks_hit), 0)::HUGEINT AS h, coalesce(sum(idx_blks_read), 0)::HUGEINT AS r FROM ixn GROUP BY 1
     ), pct AS (
       SELECT d.instance_id,
              coalesce(CASE WHEN t.h + t.r > 0 THEN (20000 * t.h + t.h + t.r) // (2 * (t.h + t.r)) END, 0) AS th,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from dbvitals.functions.exprs import CURRENT_SNAPSHOT, latest_snapshot
+from dbvitals.functions.exprs import CURRENT_SNAPSHOT, broadcast_if_bounded, global_row_number, latest_snapshot
 from dbvitals.operators import cache, indexes, statements, tables
 from dbvitals.plans import analysis
 from dbvitals.session import fresh_path
@@ -87,10 +87,14 @@ def _suite(instances, statement_stats, table_catalog, table_stats, index_stats,
     allf = parts[0]
     for p in parts[1:]:
         allf = allf.unionByName(p)
-    w = Window.partitionBy("instance_id").orderBy("_section", "_n", "_s1", "_s2", "check_name",
-                                                  "finding")
-    return allf.select("instance_id", F.row_number().over(w).cast("long").alias("log_id"),
-                       "check_name", "severity", "finding", "recommendation")
+    # Numbered over the whole fleet and then from each instance's first row, so that an
+    # instance with very many plan findings is spread over several tasks.
+    numbered = global_row_number(allf, [F.col(c) for c in ("instance_id", "_section", "_n", "_s1", "_s2",
+                                                           "check_name", "finding")], sort_result=False)
+    first = broadcast_if_bounded(numbered.groupBy("instance_id").agg(F.min("rank").alias("_first")))
+    return numbered.join(first, "instance_id").select(
+        "instance_id", (F.col("rank") - F.col("_first") + 1).cast("long").alias("log_id"),
+        "check_name", "severity", "finding", "recommendation")
 
 
 def instance_health_scorecard(findings: DataFrame, instances: DataFrame) -> DataFrame:

@@ -21,13 +21,15 @@ def statement_regressions(statement_stats: DataFrame, as_of: dt.datetime = DEFAU
     Intervals are the differences between consecutive snapshots (resets
     handled by ``statement_counter_deltas``). The newest two intervals of each
     statement come from a partial top-2 per (instance, queryid), and are laid
-    side by side with a conditional aggregate.
+    side by side with a conditional aggregate. A statement that was idle in either
+    of them, or is missing from its instance's newest snapshot, is left out.
     """
     snaps = statement_stats.where(F.col("snapshot_at") <= ntz_lit(as_of))
-    deltas = statement_counter_deltas(snaps).where(F.col("calls") > 0)
+    deltas = statement_counter_deltas(snaps)
     w = Window.partitionBy("instance_id", "queryid").orderBy(F.col("snapshot_at").desc())
     last_two = deltas.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= 2)
-    mean = F.col("total_exec_time").cast("double") / F.col("calls")
+    mean = F.try_divide(F.col("total_exec_time").cast("double"), F.col("calls"))
+    newest = snaps.groupBy("instance_id").agg(F.max("snapshot_at").alias("snapshot_at"))
     pair = last_two.groupBy("instance_id", "queryid").agg(
         F.max(F.when(F.col("_pos") == 1, F.col("snapshot_at"))).alias("snapshot_at"),
         F.max(F.when(F.col("_pos") == 2, F.col("calls"))).alias("prior_calls"),
@@ -39,7 +41,7 @@ def statement_regressions(statement_stats: DataFrame, as_of: dt.datetime = DEFAU
     found = pair.where((F.col("prior_calls") >= min_calls) & (F.col("recent_calls") >= min_calls)
                        & (F.col("prior_avg_ms") > 0)
                        & (F.col("recent_avg_ms") >= F.lit(ratio) * F.col("prior_avg_ms")))
-    return (found.join(texts, ["instance_id", "queryid"])
+    return (found.join(newest, ["instance_id", "snapshot_at"], "left_semi").join(texts, ["instance_id", "queryid"])
             .select("instance_id", "queryid", "query", "snapshot_at", "prior_calls", "recent_calls",
                     "prior_avg_ms", "recent_avg_ms",
                     (F.col("recent_avg_ms") / F.col("prior_avg_ms")).alias("slowdown")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from dbvitals.functions.exprs import fingerprint, ntz_to_instant
+from dbvitals.functions.exprs import fingerprint
 from dbvitals.operators.quality import ORDER_STATUSES
 from dbvitals.plans.analysis import normalized_phase, unique_lines
 from dbvitals.schemas import (
@@ -40,8 +40,7 @@ def execution_problems(df: DataFrame) -> F.Column:
     return F.when(text != "", text)
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
-                  cross_batch: bool = True) -> None:
+def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
     spark = batch.sparkSession
     checked = batch.withColumn("_reason", execution_problems(batch)).persist()
     try:
@@ -61,7 +60,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
         # partition; only the dates this batch touches (a bounded list) are read.
         dates = [r[0] for r in checked.where(F.col("_reason").isNull())
                  .select(F.to_date("executed_at")).distinct().collect()]
-        if cross_batch and dates and storage.exists(spark, table_path):
+        if dates and storage.exists(spark, table_path):
             earlier = (spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path)
                        .where(F.col("exec_date").isin(dates) & (F.col("batch_id") < batch_id))
                        .select("exec_id", "exec_date"))
@@ -98,7 +97,7 @@ def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 def ingest_query_log(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
                      checkpoint_path: str, max_files_per_trigger: int | None = None,
-                     base_path: str | None = None, dedupe_window: str | None = None) -> DataFrame:
+                     base_path: str | None = None) -> DataFrame:
     """Load shipped executions into a clean, de-duplicated table partitioned by date.
 
     Broken rows (a required column NULL, or a negative ``exec_us`` or ``rows``)
@@ -107,24 +106,12 @@ def ingest_query_log(spark: SparkSession, source: str, table_path: str, quaranti
     and the query text is kept byte for byte. Runs until the files present now
     are consumed (``availableNow``), then returns the clean table.
 
-    By default a batch is checked against the ``exec_id``s already stored for
-    the dates it touches, which is exact whatever order files arrive in. For
-    very high rates where files arrive in ``logged_at`` order (repeats share
-    their ``logged_at``), ``dedupe_window`` (e.g. ``"1 hour"``) instead keeps
-    the ids of that window of arrival time in streaming state and drops the
-    lookup; a row arriving more than the window behind the newest arrival
-    would then be dropped, so use it only where that cannot happen.
+    A batch is checked against the ``exec_id``s already stored for the dates it
+    touches, which is exact whatever order files arrive in.
     """
     stream = stream_files(spark, source, QUERY_LOG, max_files_per_trigger, base_path)
-    if dedupe_window:
-        stream = (stream.withColumn("_arrival", ntz_to_instant("logged_at"))
-                  .withWatermark("_arrival", dedupe_window)
-                  .dropDuplicatesWithinWatermark(["exec_id"])
-                  .drop("_arrival"))
-    cross_batch = dedupe_window is None
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _ingest_batch(df, bid, table_path, quarantine_path,
-                                                         cross_batch))
+             .foreachBatch(lambda df, bid: _ingest_batch(df, bid, table_path, quarantine_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -28,6 +29,7 @@ from pyspark.sql.types import (
 from dbvitals.functions.exprs import (
     div_half_up,
     fingerprint,
+    hour_start,
     instant_to_ntz,
     mean_at_least,
     ntz_to_instant,
@@ -151,7 +153,7 @@ def window_stats_stream(executions: DataFrame, lateness: str = ALLOWED_LATENESS)
     A watermark on ``executed_at`` bounds both the de-duplication state (repeats
     of an ``exec_id`` are identical rows, so the event time can join the key and
     let old keys expire) and the open windows; rows up to ``lateness`` behind
-    still count.
+    still count, and later ones are lost.
     """
     ex = (_event_time(executions.where(F.col("exec_us") >= 0))
           .withWatermark("_event_time", lateness)
@@ -187,39 +189,61 @@ ALERTS = StructType([
 ])
 
 
-def alert_stream(executions: DataFrame, min_calls: int = 5, min_avg_ms: float = 500.0,
-                 lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def hourly_alerts(executions: DataFrame, min_calls: int = 5, min_avg_ms: float = 500.0) -> DataFrame:
     """Per instance, fingerprint and hour: calls, mean time and whether it is an alert.
 
     A key is an alert while it has at least ``min_calls`` calls and a mean of at
-    least ``min_avg_ms``; later rows can lift or lower the mean, so every updated
-    key is emitted with its current ``active`` state.
+    least ``min_avg_ms``; later rows can lift or lower the mean, so every key is
+    returned with its current ``active`` state.
     """
-    ex = (_event_time(executions.where(F.col("error").isNull() & (F.col("exec_us") >= 0)))
-          .withWatermark("_event_time", lateness)
-          .dropDuplicates(["exec_id", "_event_time"])
-          .select("instance_id", "_event_time", "exec_us", fingerprint("query").alias("query")))
-    hourly = (ex.groupBy("instance_id", "query", F.window("_event_time", "1 hour").alias("w"))
+    hourly = (executions.dropDuplicates(["exec_id"]).groupBy("instance_id", "query", "hour")
               .agg(F.count(F.lit(1)).alias("calls"), F.sum("exec_us").alias("total_us")))
     avg = div_half_up(F.col("total_us"), F.col("calls") * 1000, 2).cast("decimal(20,2)")
     active = ((F.col("calls") >= min_calls)
               & mean_at_least(F.col("total_us").cast("decimal(20,0)") / 1000, "calls", min_avg_ms,
                               total_scale=3))
-    return hourly.select("instance_id", "query",
-                         instant_to_ntz("w.start").alias("hour"), "calls",
-                         avg.alias("avg_ms"),
+    return hourly.select("instance_id", "query", "hour", "calls", avg.alias("avg_ms"),
                          F.when(avg > 1000, "CRITICAL").otherwise("WARN").alias("severity"),
                          active.alias("active"))
 
 
+SUCCESSFUL = StructType([
+    StructField("exec_id", LongType()),
+    StructField("instance_id", LongType()),
+    StructField("query", StringType()),
+    StructField("hour", TimestampNTZType()),
+    StructField("exec_us", LongType()),
+    StructField("exec_date", DateType()),
+    StructField("batch_id", LongType()),
+])
+
+
 def streaming_slow_statement_alerts(spark: SparkSession, source: str, table_path: str,
                                     checkpoint: str, max_files_per_trigger: int | None = None,
                                     base_path: str | None = None, min_calls: int = 5,
                                     min_avg_ms: float = 500.0) -> DataFrame:
-    """Run the slow-statement alert stream; return the alerts that are active."""
-    stream = stream_files(spark, source, QUERY_LOG, max_files_per_trigger, base_path)
-    _run(alert_stream(stream, min_calls, min_avg_ms),
-         lambda df, bid: _append_batch(df, bid, table_path), checkpoint)
+    """Run the slow-statement alert stream; return the alerts that are active.
+
+    Each batch stores its successful executions by date and computes the alerts of
+    the dates it touches anew from all stored rows, so a row counts however late
+    it arrives, and repeats count once. A replayed batch replaces its own files.
+    """
+    stored = f"{table_path.rstrip('/')}-executions"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        ok = batch.where(F.col("error").isNull() & (F.col("exec_us") >= 0)).select(
+            "exec_id", "instance_id", fingerprint("query").alias("query"),
+            hour_start("executed_at").alias("hour"), "exec_us", F.to_date("executed_at").alias("exec_date"),
+            F.lit(batch_id).cast("long").alias("batch_id"))
+        (ok.hint("rebalance", "exec_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("exec_date", "batch_id").parquet(stored))
+        rows = spark.read.schema(SUCCESSFUL).parquet(stored).where(F.col("batch_id") <= batch_id)
+        dates = [r[0] for r in rows.where(F.col("batch_id") == batch_id).select("exec_date").distinct().collect()]
+        touched = rows.where(F.col("exec_date").isin(dates)) if dates else rows.limit(0)
+        _append_batch(hourly_alerts(touched, min_calls, min_avg_ms), batch_id, table_path)
+
+    _run(stream_files(spark, source, QUERY_LOG, max_files_per_trigger, base_path), update, checkpoint,
+         output_mode="append")
     current = read_batched_table(spark, table_path, ALERTS, ALERT_KEYS)
     return current.where(F.col("active")).drop("active")
 

@@ -215,26 +215,6 @@ def test_clean_table_reuses_stored_fingerprints(spark, tmp_path):
     assert rows(direct) == rows(reused)
 
 
-def test_ingest_with_arrival_window_state(spark, tmp_path):
-    src = read_table(spark, data_dir(ROOT), "query_log")
-    landing = tmp_path / "landing"
-    # Files delivered in logged_at order, as a log shipper writes them.
-    bounds = src.agg(F.expr("percentile_approx(logged_at, array(0.25, 0.5, 0.75))")).first()[0]
-    edges = [None, *bounds, None]
-    for i in range(4):
-        part = src
-        if edges[i] is not None:
-            part = part.where(F.col("logged_at") > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            part = part.where(F.col("logged_at") <= F.lit(edges[i + 1]))
-        part.coalesce(1).write.parquet(str(landing / f"f{i}"))
-    work = tmp_path / "out"
-    out = ingest.ingest_query_log(spark, str(landing / "*"), str(work / "clean"), str(work / "q"),
-                                  str(work / "cp"), max_files_per_trigger=1, dedupe_window="1 hour")
-    exact = jobs.ingest_query_log(spark, data_dir(ROOT))
-    assert rows(out) == rows(exact)
-
-
 def test_compacted_batch_table_reads_the_same(spark, tmp_path):
     src = read_table(spark, data_dir(ROOT), "query_log")
     landing = tmp_path / "landing"
