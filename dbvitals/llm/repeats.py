@@ -55,14 +55,17 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of each window of ``length`` symbols, by doubling the window."""
-    if len(symbols) < length:
-        return np.zeros(0, np.uint64)
-    out, size = _mix(symbols, np.uint64(length)), 1
-    while 2 * size <= length:
-        out, size = _mix(out[:-size], out[size:]), 2 * size
-    return _mix(out[:len(out) - (length - size)], out[length - size:]) if size < length else out
+def window_hashes(symbols: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """64-bit fingerprints of all windows of each of the ascending ``lengths``, by doubling one window."""
+    found, out, size = [], _mix(symbols, np.uint64(1)), 1
+    for length in lengths:
+        if len(symbols) < length:
+            found.append(np.zeros(0, np.uint64))
+            continue
+        while 2 * size <= length:
+            out, size = _mix(out[:-size], out[size:]), 2 * size
+        found.append(_mix(out[:len(out) - (length - size)], out[length - size:]) if size < length else out)
+    return found
 
 
 class Block:
@@ -89,22 +92,26 @@ class Block:
         np.add.at(inside, (self.ends - length + 1)[fits], -1)
         return np.cumsum(inside)[:-1] > 0
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Positions on the cover, counted from each document's start, and their fingerprints."""
+    def _on_cover(self) -> np.ndarray:
+        """Starts of the windows on the cover, counted from each document's start."""
         offset = np.arange(len(self.symbols)) - np.repeat(self.ends - self.sizes, self.sizes)
         on_cover = np.isin(np.arange(self.kind.period), self.kind.cover)
-        at = np.flatnonzero(on_cover[offset % self.kind.period] & self._starts(self.kind.anchor))
-        return at, window_hashes(self.symbols, self.kind.anchor)[at]
+        return np.flatnonzero(on_cover[offset % self.kind.period] & self._starts(self.kind.anchor))
+
+    def anchors(self) -> np.ndarray:
+        """Fingerprints of the windows on the cover."""
+        return window_hashes(self.symbols, self.kind.anchor)[0][self._on_cover()]
 
     def passages(self, anchor_flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of passages that hold a repeated anchor, and their fingerprints."""
-        at, keys = self.anchors()
+        at = self._on_cover()
+        anchors, passages = window_hashes(self.symbols, self.kind.anchor, self.kind.length)
         found = np.zeros(len(self.symbols) + self.kind.period + 1, np.int64)
-        found[at + 1] = _flags_of(keys, anchor_flags)
+        found[at + 1] = _flags_of(anchors[at], anchor_flags)
         found = np.cumsum(found)
         near = found[self.kind.period:][:len(self.symbols)] > found[:len(self.symbols)]
         starts = np.flatnonzero(near & self._starts(self.kind.length))
-        return starts, window_hashes(self.symbols, self.kind.length)[starts] if len(starts) else np.zeros(0, np.uint64)
+        return starts, passages[starts]
 
     def document_ids(self, starts: np.ndarray) -> np.ndarray:
         ids = np.array([NO_ID if i is None else i for i in self.ids], np.int64)
@@ -233,7 +240,7 @@ def without_repeats(docs: DataFrame, kind: Passages, id_col: str = "doc_id", tex
     blocks = _blocks(docs, id_col, text_col)
     size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     n_buckets = max(8, int(size // (6 if kind.by_words else 1) // BUCKET_KEYS) // 2)
-    anchors = _seen_elsewhere(blocks, lambda b, row: (b.anchors()[1], None), kind, n_buckets, "anchors")
+    anchors = _seen_elsewhere(blocks, lambda b, row: (b.anchors(), None), kind, n_buckets, "anchors")
 
     def passages(block: Block, row: dict) -> tuple[np.ndarray, np.ndarray | None]:
         starts, keys = block.passages(_joined_flags(row["anchors"]))
