@@ -13,6 +13,17 @@ HEADER = struct.Struct("<4sIIII")
 MAGIC = b"IDRC"
 MAX_LANES, LANE_LENGTH = 4096, 256
 TABLE_BITS = 20
+# The three outcomes of a prediction share 2**12 parts; order 0 counts anew after so many steps.
+OUTCOME_BITS, COUNT_STEPS = 12, 8
+
+
+def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Bounds that share out ``2**bits`` parts along the last axis by counts, at least one part each."""
+    n = counts.shape[-1]
+    ends = np.cumsum(counts, axis=-1)
+    out = np.zeros((*counts.shape[:-1], n + 1), np.uint64)
+    out[..., 1:] = ends * ((1 << bits) - n) // ends[..., -1:] + np.arange(1, n + 1)
+    return out
 
 
 class Predictor:
@@ -25,35 +36,56 @@ class Predictor:
 
     def __init__(self, lanes: int, vocabulary: int) -> None:
         self.before = np.zeros((2, lanes), np.uint64)
-        self.guess = np.zeros((2, 1 << TABLE_BITS), np.uint32)
-        self.sure = np.zeros((2, 1 << TABLE_BITS), np.uint8)
+        # Each context's id times 4, plus its certainty; order 1 has the second half.
+        self.seen = np.zeros(2 << TABLE_BITS, np.uint32)
         self.outcomes = np.ones((16, 3), np.int64)
-        self.counts = np.ones(vocabulary, np.int64)
+        self.counts, self.new, self.steps = np.ones(vocabulary, np.int64), [], 0
+        self.bits = max(20, vocabulary.bit_length() + 2)
+        self.unit_bits = U(OUTCOME_BITS + self.bits)
+        self.all_ids = _shares(self.counts, self.bits)
 
-    def look(self) -> tuple[np.ndarray, np.ndarray]:
-        """Guesses of order 2 and 1 per lane, and the bounds of the three outcomes."""
+    def look(self) -> np.ndarray:
+        """The ids that order 2 and order 1 suggest for each lane."""
         one, two = self.before
-        keys = np.stack([two * U(0x9E3779B97F4A7C15) + one * U(0xC2B2AE3D27D4EB4F) + U(1), one * U(0x9E3779B97F4A7C15)])
-        self.at = (keys ^ keys >> U(29)) * U(0xBF58476D1CE4E5B9) >> U(64 - TABLE_BITS)
-        self.guesses = np.stack([self.guess[k][self.at[k]] for k in (0, 1)])
-        self.certainty = np.stack([self.sure[k][self.at[k]] for k in (0, 1)])
-        self.context = self.certainty[0].astype(np.int64) * 4 + self.certainty[1]
-        bounds = np.zeros((len(self.context), 4), np.uint64)
-        bounds[:, 1:] = np.cumsum(self.outcomes, axis=1)[self.context]
-        return self.guesses, bounds
-
-    def all_ids(self) -> np.ndarray:
-        """Bounds of every id by order 0."""
-        return np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        keys = np.empty_like(self.before)
+        keys[1] = one * U(0x9E3779B97F4A7C15)
+        keys[0] = two * U(0xC2B2AE3D27D4EB4F) + keys[1] + U(1)
+        keys ^= keys >> U(29)
+        keys *= U(0xBF58476D1CE4E5B9)
+        keys >>= U(64 - TABLE_BITS)
+        keys[1] += U(1 << TABLE_BITS)
+        self.at = keys.view(np.int64)
+        self.entries = self.seen.take(self.at)
+        self.certainty = self.entries & 3
+        self.context = (self.certainty[0] * 4 + self.certainty[1]).astype(np.int64)
+        self.bounds = _shares(self.outcomes, OUTCOME_BITS).reshape(-1)
+        return self.entries >> 2
+
+    def part(self, ids: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each lane's id among ``2**unit_bits`` parts."""
+        at = self.context * 4 + outcome
+        start = self.bounds.take(at)
+        width = self.bounds.take(at + 1) - start
+        start <<= U(self.bits)
+        rest = np.flatnonzero(outcome == 2)
+        low, share = self.all_ids.take(ids[rest]), width[rest]
+        width <<= U(self.bits)
+        start[rest] += share * low
+        width[rest] = share * (self.all_ids.take(ids[rest] + 1) - low)
+        return start, width
+
+    def learn(self, ids: np.ndarray, outcome: np.ndarray, right: np.ndarray) -> None:
+        """Take in the ids that came; ``right`` says which suggestions were right."""
         self.outcomes += np.bincount(self.context * 3 + outcome, minlength=48).reshape(16, 3)
-        self.counts += 16 * np.bincount(ids, minlength=len(self.counts))
-        for k in (0, 1):
-            right, sure = self.guesses[k] == ids, self.certainty[k]
-            self.guess[k][self.at[k]] = np.where(right | (sure > 0), self.guesses[k], ids)
-            self.sure[k][self.at[k]] = np.where(right, np.minimum(sure + 1, 3), np.maximum(sure, 1) - 1)
-        self.before = np.stack([ids.astype(np.uint64), self.before[0]])
+        missed = np.where(self.certainty > 0, self.entries - 1, (ids * 4).astype(np.uint32))
+        self.seen[self.at] = np.where(right, self.entries + (self.certainty < 3), missed)
+        self.before[1] = self.before[0]
+        self.before[0] = ids
+        self.new.append(ids)
+        self.steps += 1
+        if self.steps % COUNT_STEPS == 0 or self.steps & (self.steps - 1) == 0:
+            self.counts += 16 * np.bincount(np.concatenate(self.new), minlength=len(self.counts))
+            self.all_ids, self.new = _shares(self.counts, self.bits), []
 
 
 class Lanes:
@@ -62,19 +94,20 @@ class Lanes:
     def __init__(self, lanes: int) -> None:
         self.low, self.range = np.zeros(lanes, U), np.full(lanes, ~U(0))
 
-    def narrow(self, start: np.ndarray, end: np.ndarray, unit: np.ndarray) -> None:
+    def narrow(self, start: np.ndarray, width: np.ndarray, unit: np.ndarray) -> None:
         self.low += unit * start
-        self.range = unit * (end - start)
+        self.range = unit * width
+        lanes, low, size = np.arange(len(self.low)), self.low, self.range
         while True:
-            settled = (self.low ^ (self.low + self.range)) < TOP
-            short = ~settled & (self.range < BOTTOM)
-            self.range[short] = (~self.low[short] + U(1)) & (BOTTOM - U(1))
-            ready = np.flatnonzero(settled | short)
+            settled = (low ^ (low + size)) < TOP
+            ready = np.flatnonzero(settled | (size < BOTTOM))
             if not len(ready):
                 return
-            self.shift(ready)
-            self.low[ready] <<= U(8)
-            self.range[ready] <<= U(8)
+            lanes, low, size = lanes[ready], low[ready], size[ready]
+            size = np.where(settled[ready], size, (~low + U(1)) & (BOTTOM - U(1)))
+            self.shift(lanes)
+            low, size = low << U(8), size << U(8)
+            self.low[lanes], self.range[lanes] = low, size
 
     def shift(self, ready: np.ndarray) -> None:
         raise NotImplementedError
@@ -83,7 +116,7 @@ class Lanes:
 class Writer(Lanes):
     def __init__(self, lanes: int, steps: int) -> None:
         super().__init__(lanes)
-        self.out, self.used = np.zeros((lanes, 16 * steps + 8), np.uint8), np.zeros(lanes, np.int64)
+        self.out, self.used = np.zeros((lanes, 8 * steps + 8), np.uint8), np.zeros(lanes, np.int64)
 
     def shift(self, ready: np.ndarray) -> None:
         self.out[ready, self.used[ready]] = self.low[ready] >> U(56)
@@ -113,52 +146,48 @@ def _shape(n: int) -> tuple[int, int]:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """One block, coded from a fresh state, with a checksum of its ids."""
+    """One block, coded from a fresh state, with a checksum of its ids and its coded bytes."""
     ids = np.ascontiguousarray(ids, "<u4")
     lanes, steps = _shape(len(ids))
     table = np.zeros(lanes * steps, np.int64)
     table[:len(ids)] = ids
     vocabulary = int(table.max(initial=0)) + 1
     model, coder = Predictor(lanes, vocabulary), Writer(lanes, steps)
-    for x in table.reshape(lanes, steps).T:
-        guesses, bounds = model.look()
-        outcome = np.where(guesses[0] == x, 0, np.where(guesses[1] == x, 1, 2))
-        row = np.arange(lanes)
-        coder.narrow(bounds[row, outcome], bounds[row, outcome + 1], coder.range // bounds[:, 3])
-        cum, rest = model.all_ids(), outcome == 2
-        coder.narrow(np.where(rest, cum[x], U(0)), np.where(rest, cum[x + 1], U(1)),
-                     coder.range // np.where(rest, cum[-1], U(1)))
-        model.learn(x, outcome)
+    for x in np.ascontiguousarray(table.reshape(lanes, steps).T):
+        right = model.look() == x
+        outcome = np.where(right[0], 0, 2 - right[1])
+        coder.narrow(*model.part(x, outcome), coder.range >> model.unit_bits)
+        model.learn(x, outcome, right)
     for _ in range(8):
         coder.shift(np.arange(lanes))
         coder.low <<= U(8)
-    body = coder.out[np.arange(coder.out.shape[1]) < coder.used[:, None]].tobytes()
-    return HEADER.pack(MAGIC, len(ids), vocabulary, crc32(ids.tobytes()), len(body)) + coder.used.astype("<u4").tobytes() + body
+    body = coder.used.astype("<u4").tobytes() + coder.out[np.arange(coder.out.shape[1]) < coder.used[:, None]].tobytes()
+    return HEADER.pack(MAGIC, len(ids), vocabulary, crc32(ids.tobytes(), crc32(body)), len(body)) + body
 
 
 def decode_block(data: bytes) -> np.ndarray:
     """The ids of ``encode_block``; raises ValueError if the block is damaged."""
     magic, n, vocabulary, checksum, size = HEADER.unpack_from(data)
     lanes, steps = _shape(n)
-    if magic != MAGIC or len(data) != HEADER.size + 4 * lanes + size:
+    if magic != MAGIC or len(data) != HEADER.size + size:
         raise ValueError("not a complete block of token ids")
     lengths = np.frombuffer(data, "<u4", lanes, HEADER.size).astype(np.int64)
-    model, coder = Predictor(lanes, vocabulary), Reader(np.frombuffer(data, np.uint8, size, HEADER.size + 4 * lanes), lengths)
-    table, row = np.zeros((steps, lanes), np.int64), np.arange(lanes)
+    model, coder = Predictor(lanes, vocabulary), Reader(np.frombuffer(data, np.uint8, -1, HEADER.size + 4 * lanes), lengths)
+    table = np.zeros((steps, lanes), np.int64)
     for t in range(steps):
-        guesses, bounds = model.look()
-        unit = coder.range // bounds[:, 3]
-        place = coder.place(unit)
-        outcome = np.minimum((place >= bounds[:, 1]).astype(np.int64) + (place >= bounds[:, 2]), 2)
-        coder.narrow(bounds[row, outcome], bounds[row, outcome + 1], unit)
-        cum, rest = model.all_ids(), outcome == 2
-        unit = coder.range // np.where(rest, cum[-1], U(1))
+        guesses, unit = model.look(), coder.range >> model.unit_bits
+        place, at = coder.place(unit), model.context * 4
+        first, second = model.bounds.take(at + 1) << U(model.bits), model.bounds.take(at + 2) << U(model.bits)
+        outcome = (place >= first).astype(np.int64) + (place >= second)
         x = np.where(outcome == 0, guesses[0], guesses[1]).astype(np.int64)
-        x[rest] = np.minimum(np.searchsorted(cum, coder.place(unit)[rest], "right") - 1, vocabulary - 1)
-        coder.narrow(np.where(rest, cum[np.where(rest, x, 0)], U(0)), np.where(rest, cum[np.where(rest, x, 0) + 1], U(1)), unit)
-        model.learn(x, outcome)
+        rest = np.flatnonzero(outcome == 2)
+        share = U(1 << OUTCOME_BITS) - model.bounds.take(at[rest] + 2)
+        x[rest] = np.searchsorted(model.all_ids, (place[rest] - second[rest]) // share, "right") - 1
+        np.minimum(x, vocabulary - 1, out=x)
+        coder.narrow(*model.part(x, outcome), unit)
+        model.learn(x, outcome, guesses == x)
         table[t] = x
     ids = table.T.reshape(-1)[:n].astype("<u4")
-    if crc32(ids.tobytes()) != checksum:
+    if crc32(ids.tobytes(), crc32(data[HEADER.size:])) != checksum:
         raise ValueError("checksum of a block of token ids doesn't match")
     return ids

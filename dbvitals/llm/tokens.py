@@ -46,7 +46,7 @@ class WordEncoder:
     def encode(self, text: str | None, end_id: int = END_ID) -> np.ndarray:
         """Little-endian 32-bit ids of ``text`` (NULL: empty) and the end id."""
         words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in self._known]
+        new = list(set(words).difference(self._known))
         if len(self._known) + len(new) > MAX_WORDS:
             self._known, new = {}, list(set(words))
         for w, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
