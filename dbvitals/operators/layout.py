@@ -18,15 +18,16 @@ ACTIVE_STATUSES = ["PENDING", "PROCESSING"]
 # Row-group size of the clustered copy: small enough that one customer's
 # lookup touches few groups, large enough for efficient scans.
 DEFAULT_ROW_GROUP_BYTES = 16 * 1024 * 1024
-# Cap on rows per file, so a large range partition is split into several
-# sorted files instead of one oversized file.
+# Rows that one task sorts and one file holds: more orders get more range
+# partitions, and a partition that turns out larger is split into several files.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
 def _write_clustered(orders: DataFrame, path: str, sort_cols, files: int | None,
                      row_group_bytes: int) -> DataFrame:
     spark = orders.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     -(-orders.count() // MAX_ROWS_PER_FILE))
     (orders.repartitionByRange(n, F.col("customer_id").asc_nulls_last(),
                                F.col("order_date").desc_nulls_last())
      .sortWithinPartitions(*sort_cols)
@@ -42,7 +43,8 @@ def cluster_orders(orders: DataFrame, path: str, files: int | None = None,
     """Write every order to ``path`` sorted by customer, newest first, then status.
 
     Returns the copy read back. ``files`` sets the number of range partitions
-    (default: the session's shuffle partitions); NULL customers sort last.
+    (default: the session's shuffle partitions, or more if a partition would exceed
+    ``MAX_ROWS_PER_FILE``); NULL customers sort last.
     """
     sort_cols = [F.col("customer_id").asc_nulls_last(), F.col("order_date").desc_nulls_last(),
                  F.col("status").asc_nulls_last()]

@@ -29,6 +29,9 @@ CLEAN_EXECUTIONS = StructType(QUERY_LOG.fields + [StructField("fingerprint", Str
                                                   StructField("batch_id", LongType())])
 REQUIRED_EXECUTION_COLUMNS = ["exec_id", "instance_id", "executed_at", "query", "exec_us", "rows"]
 EXECUTION_COLUMNS = [f.name for f in QUERY_LOG.fields]
+# Input that one micro-batch takes at most (and at least one file), so a first run
+# over a long backlog works through it in steps that can be resumed.
+MAX_BATCH_BYTES = 64 << 30
 
 
 def execution_problems(df: DataFrame) -> F.Column:
@@ -57,12 +60,14 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
                 .withColumn("exec_date", F.to_date("executed_at"))
                 .withColumn("fingerprint", fingerprint("query")))
         # Repeats are identical rows, so an earlier copy sits in the same date
-        # partition; only the dates this batch touches (a bounded list) are read.
+        # partition; only the folders of the dates this batch touches are listed and read.
         dates = [r[0] for r in checked.where(F.col("_reason").isNull())
                  .select(F.to_date("executed_at")).distinct().collect()]
-        if dates and storage.exists(spark, table_path):
-            earlier = (spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path)
-                       .where(F.col("exec_date").isin(dates) & (F.col("batch_id") < batch_id))
+        stored = set(storage.child_dirs(spark, table_path))
+        touched = [f"{table_path}/{d}" for d in (f"exec_date={date}" for date in dates) if d in stored]
+        if touched:
+            earlier = (spark.read.schema(CLEAN_EXECUTIONS).option("basePath", table_path).parquet(*touched)
+                       .where(F.col("batch_id") < batch_id)
                        .select("exec_id", "exec_date"))
             good = good.join(earlier, ["exec_id", "exec_date"], "left_anti")
         # Rebalancing on the date gives about one file per date and batch while
@@ -86,10 +91,16 @@ def single_file_glob(path: str) -> str:
 
 def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
                  base_path: str | None = None) -> DataFrame:
-    """A streaming scan of Parquet files at ``path`` (a folder or a glob) under ``schema``."""
+    """A streaming scan of Parquet files at ``path`` (a folder or a glob) under ``schema``.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else ``MAX_BATCH_BYTES``;
+    what is left waits for the next one.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.load(path)

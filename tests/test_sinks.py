@@ -73,6 +73,16 @@ def test_cluster_orders_same_rows_sorted_and_skippable(spark):
     assert rows_scanned(spark.read.schema(schemas.SHOP_ORDERS).parquet(path)) < rows_scanned(orders)
 
 
+def test_more_orders_get_more_partitions(spark, monkeypatch):
+    orders = read_table(spark, data_dir(ROOT), "shop_orders")
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_FILE", 100)
+    copy = layout.cluster_orders(orders, fresh_path(spark, "clustered"))
+    assert rows(copy) == rows(orders)
+    sizes = [r["count"] for r in copy.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 100
+    assert len({f.split("-")[1] for f in map(os.path.basename, copy.inputFiles())}) >= orders.count() // 200
+
+
 def test_active_orders_only_open(spark):
     orders = read_table(spark, data_dir(ROOT), "shop_orders")
     copy = layout.active_orders(orders, fresh_path(spark, "active"))
@@ -120,6 +130,24 @@ def test_ingest_query_log_resumes_without_loss_or_doubles(spark, tmp_path):
     assert quarantine.select("exec_id").distinct().count() == src.where(broken).select("exec_id").distinct().count()
 
 
+def test_bounded_batches_give_the_same_table(spark, tmp_path, monkeypatch):
+    log = read_table(spark, data_dir("sf0.001"), "query_log")
+    source = str(tmp_path / "source")
+    log.repartition(10).write.parquet(source)
+
+    def ingested(name):
+        paths = [str(tmp_path / name / part) for part in ("table", "quarantine", "checkpoint")]
+        table = rows(ingest.ingest_query_log(spark, source, *paths))
+        batches = spark.read.parquet(paths[0]).select("batch_id").distinct().count()
+        return table, batches
+
+    whole, one = ingested("whole")
+    monkeypatch.setattr(ingest, "MAX_BATCH_BYTES", 1)
+    stepwise, several = ingested("stepwise")
+    assert (one, several) == (1, 10)
+    assert stepwise == whole
+
+
 def test_ingest_order_tables_quarantines_broken_rules(spark):
     root = data_dir("odd")
     out = fresh_path(spark, "shop")
