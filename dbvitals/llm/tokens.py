@@ -10,8 +10,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 END_ID = 2
-# Words whose ids a worker remembers before it starts afresh: some 60 MB.
+# New words after which a worker forgets those it hasn't met since the last such moment: some 80 MB each time.
 MAX_WORDS = 400_000
+# Stands between words that are encoded in one call. No other text has its id.
+MARK = b"\x01"
+# Words in one call; the tokenizer's time for a text grows faster than its length.
+CALL_WORDS = 64
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -33,7 +37,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        (self._mark,) = self._ids(MARK)
 
     @classmethod
     def of(cls, definition: Broadcast) -> WordEncoder:
@@ -43,12 +49,29 @@ class WordEncoder:
             cls._latest = key, cls(definition.value)
         return cls._latest[1]
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words in one call, as each call costs more than a word."""
+        ids = self._ids((b" " + MARK + b" ").join(words))
+        raw, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self._mark)).tolist()
+        self._recent.update(zip(words, map(raw.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)]))))
+
     def encode(self, text: str | None, end_id: int = END_ID) -> np.ndarray:
         """Little-endian 32-bit ids of ``text`` (NULL: empty) and the end id."""
         words = (text or "").encode().split()
-        new = list(set(words).difference(self._known))
-        if len(self._known) + len(new) > MAX_WORDS:
-            self._known, new = {}, list(set(words))
-        for w, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self._known[w] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)) + np.array(end_id, "<u4").tobytes(), "<u4")
+        distinct = set(words)
+        if len(self._recent) > MAX_WORDS:
+            self._recent, self._older = {}, self._recent
+        new = distinct.difference(self._recent)
+        met = new.intersection(self._older)
+        self._recent.update(zip(met, map(self._older.__getitem__, met)))
+        new = list(new - met)
+        marked = [w for w in new if MARK in w]
+        for w in marked:
+            self._recent[w] = self._ids(w).tobytes()
+        plain = [w for w in new if MARK not in w] if marked else new
+        for at in range(0, len(plain), CALL_WORDS):
+            self._learn(plain[at:at + CALL_WORDS])
+        return np.frombuffer(b"".join(map(self._recent.__getitem__, words)) + np.array(end_id, "<u4").tobytes(), "<u4")
