@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs
 
@@ -12,7 +13,7 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def write_file(folder: str, name: str, parts: list[bytes]) -> str:
+def write_file(folder: str, name: str, parts: Iterable[bytes]) -> str:
     """Write ``parts`` as one file and return its URI.
 
     The file appears under its name only when it is complete, so a task that runs

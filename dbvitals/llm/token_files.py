@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from zlib import compress, decompress
 
 import numpy as np
@@ -53,26 +54,33 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder.of(definition), TaskContext.get().partitionId()
-        blocks, rows, names, ids = [], [], [], []
-        at = before = held = 0
-
-        def close() -> None:
-            nonlocal at, before, held, names, ids
-            blocks.append(_block(names, ids))
-            rows.append((at, len(blocks[-1]), before))
-            at, before, held, names, ids = at + len(blocks[-1]), before + held, 0, [], []
-
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names.append(doc)
-                ids.append(encoder.encode(text.as_py()))
-                held += len(ids[-1])
-                if held >= BLOCK_IDS:
-                    close()
-        if names:
-            close()
-        if blocks:
-            uri = write_file(folder, f"ids-{part:08d}.bin", blocks)
+        rows, at, before = [], 0, 0
+
+        def coded(names: list[int | None], ids: list[np.ndarray]) -> bytes:
+            nonlocal at, before
+            block = _block(names, ids)
+            rows.append((at, len(block), before))
+            at, before = at + len(block), before + sum(map(len, ids))
+            return block
+
+        def blocks() -> Iterator[bytes]:
+            names, ids, held = [], [], 0
+            for batch in batches:
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    names.append(doc)
+                    ids.append(encoder.encode(text.as_py()))
+                    held += len(ids[-1])
+                    if held >= BLOCK_IDS:
+                        yield coded(names, ids)
+                        names, ids, held = [], [], 0
+            if names:
+                yield coded(names, ids)
+
+        # Each block goes to the file as soon as it is coded; a task without documents writes none.
+        waiting = blocks()
+        first = next(waiting, None)
+        if first is not None:
+            uri = write_file(folder, f"ids-{part:08d}.bin", chain([first], waiting))
             columns = [[part] * len(rows), [uri] * len(rows), *zip(*rows), [before] * len(rows)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string(), *[pa.int64()] * 4])],
