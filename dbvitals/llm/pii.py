@@ -22,8 +22,10 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}"
 # Words that could be identifiers: an at sign inside, or seven digits with number punctuation only.
 CANDIDATE = (r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D]++"
              r"|(?:[+().,/-]*+[0-9]){7,}+[+().,/-]*+(?![^\x20\x09-\x0D]))")
-# The last two words before an identifier, without other words' line breaks.
-CONTEXT = r"([^\x20\x09-\x0D]{1,40}[\x20\x09-\x0D]+[^\x20\x09-\x0D]{1,40})[\x20\x09-\x0D]*$"
+# The last two words before an identifier, or the last 40 characters of longer ones.
+CONTEXT = r"((?:[^\x20]{1,40}\x20)?[^\x20]{1,40})\x20?$"
+# In contexts, the start of the text and an earlier identifier: code points that no character has.
+START, IDENTIFIER = "\ufffe", "\uffff"
 CHUNK = 1024
 
 
@@ -61,7 +63,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _with_matches(df: DataFrame, name: str, pattern: str, first_look: str, text: Column) -> DataFrame:
-    """``df`` with ``name``: each match of ``pattern`` as start, end (code points), value and the text before it.
+    """``df`` with ``name``: each match of ``pattern`` as start, end (code points) and value.
 
     Splitting at the pattern gives the texts between the matches; running totals of
     all lengths are then the positions.
@@ -75,14 +77,33 @@ def _with_matches(df: DataFrame, name: str, pattern: str, first_look: str, text:
         lambda x: (F.coalesce(F.length(x["_value"]), F.lit(0)) + F.length(x["_between"])).cast("bigint")))
     found = found.withColumn("_ends", _running_totals("_lengths"))
     spans = F.transform(
-        F.arrays_zip("_value", F.slice("_ends", 1, F.size("_value")).alias("end"),
-                     F.slice("_between", 1, F.size("_value")).alias("before")),
+        F.arrays_zip("_value", F.slice("_ends", 1, F.size("_value")).alias("end")),
         lambda x: F.struct((x["end"] - F.length(x["_value"])).alias("start"), x["end"].alias("end"),
-                           x["_value"].alias("value"),
-                           F.lower(F.regexp_extract(F.right(x["before"], F.lit(90)), CONTEXT, 1)).alias("context")))
+                           x["_value"].alias("value")))
     return found.withColumn(name, spans).drop("_value", "_between", "_lengths", "_ends")
 
 
+def _contexts(text: Column, spans: str) -> Column:
+    """The context of each of ``spans``, which are in the order of their starts.
+
+    It is taken from all of the text before, where ``IDENTIFIER`` stands for each
+    earlier span and ``START`` for the text's start, so none is empty. A span that
+    overlaps an earlier one has the context of that.
+    """
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("tails"))
+
+    def step(acc: Column, x: Column) -> Column:
+        last = F.try_element_at(acc["tails"], F.lit(-1))
+        clear = F.substring(text, (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int"))
+        before = F.concat(F.coalesce(F.concat(last, F.lit(IDENTIFIER)), F.lit(START + " ")), clear)
+        tail = F.when(x["start"] < acc["at"], last).otherwise(
+            F.substring(F.regexp_replace(before, r"[\x20\x09-\x0D]+", " "), -82, 82))
+        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.array_append(acc["tails"], tail).alias("tails"))
+
+    tails = F.aggregate(spans, start, step, lambda acc: acc["tails"])
+    return F.transform(tails, lambda tail: F.lower(F.regexp_extract(tail, CONTEXT, 1)))
+
+
 def _confident_contexts(uses: DataFrame, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
     """Contexts (context, kind) in which nearly all values are identifiers of one kind.
 
@@ -91,7 +112,7 @@ def _confident_contexts(uses: DataFrame, rounds: int, min_confidence: float, min
     its values, where one value counts as unsure; an unknown value is as sure as
     its best context. Known values keep their full weight in every round.
     """
-    edges = stored(uses.where("context <> ''").groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "contexts")
+    edges = stored(uses.groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "contexts")
     sure = edges.select("*", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("weight"))
     for turn in range(rounds):
         contexts = sure.groupBy("context", "shape").agg(
@@ -117,7 +138,8 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
 
     ``_base`` holds e-mail addresses, IP addresses, card numbers and phone numbers by
     fixed patterns, in the order of ``KINDS`` and then of their starts. They are the
-    seeds for the rest: the two words before a seed form its context; contexts that
+    seeds for the rest: the two words before a seed form its context, where an earlier
+    identifier and the start of the text count as words (see ``_contexts``); contexts that
     hold at least ``min_seeds`` different seeds and are surer than ``min_confidence``
     (see ``_confident_contexts``) mark further words there that look like an address
     or a number but match no pattern. ``_spans`` has both. A NULL or empty text has
@@ -133,15 +155,14 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     found = found.withColumn("_known", F.concat(*(F.transform(f"_{kind}", _labeller(kind)) for kind in KINDS)))
     found = found.withColumn("_other", F.filter("_other", lambda x: ~F.exists(
         "_known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))))
-    found = stored(found.drop(*(f"_{kind}" for kind in KINDS))
+    found = found.withColumn("_all", F.array_sort(F.concat("_known", F.transform("_other", _labeller(None)))))
+    found = stored(found.withColumn("_contexts", _contexts(text, "_all")).drop("_other", *(f"_{kind}" for kind in KINDS))
                    .withColumn("_row", F.monotonically_increasing_id()), "personal")
 
-    seeds = found.select(F.explode("_known").alias("x")).select("x.context", _shape(F.col("x.value")).alias("shape"), "x.value", "x.kind")
-    unknown = found.select("_row", F.explode("_other").alias("x")).select(
-        "_row", "x.start", "x.end", "x.context", _shape(F.col("x.value")).alias("shape"), "x.value")
-    contexts = _confident_contexts(
-        seeds.unionByName(unknown.select("context", "shape", "value", F.lit(None).cast("string").alias("kind"))),
-        rounds, min_confidence, min_seeds)
+    uses = found.select("_row", F.explode(F.arrays_zip("_all", "_contexts")).alias("x")).select(
+        "_row", "x._all.*", F.col("x._contexts").alias("context"), _shape(F.col("x._all.value")).alias("shape"))
+    unknown = uses.where(F.col("kind").isNull()).drop("kind")
+    contexts = _confident_contexts(uses, rounds, min_confidence, min_seeds)
     more = (unknown.join(broadcast_if_bounded(stored(contexts, "patterns")), ["context", "shape"])
             .groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_more")))
     base = F.transform("_known", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
@@ -155,9 +176,9 @@ def _checker(kind: str):
     return lambda x: _valid(kind, x["value"])
 
 
-def _labeller(kind: str):
-    return lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
-                              x["value"].alias("value"), x["context"].alias("context"))
+def _labeller(kind: str | None):
+    return lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"),
+                              F.lit(kind).cast("string").alias("kind"), x["value"].alias("value"))
 
 
 def of_kind(kind: str):

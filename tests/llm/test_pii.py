@@ -61,6 +61,19 @@ def test_contexts_reveal_unseen_numbers(spark):
     assert rows[0]["clean"] == "Please call me at [PHONE] today"
 
 
+def masked(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pii.with_personal_data(df).select("doc_id", pii.redacted().alias("clean")).collect()
+    return [clean for _, clean in sorted(map(tuple, rows))]
+
+
+def test_lists_pairs_and_first_words_have_contexts(spark):
+    seeds = [f"Phone: +1 555 010 {k}\nPhone: +1 555 011 {k}" for k in range(1000, 1030)]
+    seeds += [f"a{k}@b.com or c{k}@d.com" for k in range(30)] + [f"+1 555 012 {k}" for k in range(1000, 1030)]
+    got = masked(spark, [*seeds, "Phone: 555-0100-777\nPhone:  555-0100-778", "a@b.com or joe@host", "555-0100-779 is new"])
+    assert got[-3:] == ["Phone: [PHONE]\nPhone:  [PHONE]", "[EMAIL] or [EMAIL]", "[PHONE] is new"]
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     row = spark.sql("""select 'é0123456789' text, array(named_struct('kind','ip','start',5L,'end',7L),
         named_struct('kind','card','start',1L,'end',3L), named_struct('kind','phone','start',2L,'end',4L)) _spans""")
