@@ -19,13 +19,20 @@ PATTERNS = {
 }
 # A byte that an address part can hold: four of them, at most 255 each.
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}"
-# Words that could be identifiers: an at sign inside, or seven digits with number punctuation only.
-CANDIDATE = (r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D]++"
-             r"|(?:[+().,/-]*+[0-9]){7,}+[+().,/-]*+(?![^\x20\x09-\x0D]))")
+# In texts, each character of a known identifier; in contexts, an earlier identifier and the
+# start of the text. No character has these code points.
+IDENTIFIER, START = "\uffff", "\ufffe"
+# A word of digits and number punctuation, and one of those with seven digits or more.
+NUMBER = r"[+().,/-]*+[0-9][+().,/0-9-]*+(?![^\x20\x09-\x0D])"
+LONG_NUMBER = r"(?:[+().,/-]*+[0-9]){7,}+[+().,/-]*+(?![^\x20\x09-\x0D])"
+# What could be an identifier: a word with an at sign inside, or a number. Its digit groups may
+# have single spaces between them, but two long numbers, or what a comma, a full stop or a plus
+# sign parts, are not one.
+CANDIDATE = (r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@\uFFFF]++@[^\x20\x09-\x0D\uFFFF]++(?!\uFFFF)"
+             rf"|{LONG_NUMBER}(?=\x20{LONG_NUMBER})"
+             rf"|{NUMBER}(?:(?<![.,])\x20(?:[/-]\x20)?(?!\+){NUMBER})*+)")
 # The last two words before an identifier, or the last 40 characters of longer ones.
 CONTEXT = r"((?:[^\x20]{1,40}\x20)?[^\x20]{1,40})\x20?$"
-# In contexts, the start of the text and an earlier identifier: code points that no character has.
-START, IDENTIFIER = "\ufffe", "\uffff"
 CHUNK = 1024
 
 
@@ -83,6 +90,21 @@ def _with_matches(df: DataFrame, name: str, pattern: str, first_look: str, text:
     return found.withColumn(name, spans).drop("_value", "_between", "_lengths", "_ends")
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with ``IDENTIFIER`` for each character of ``spans``, which are in the order of their starts."""
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(acc: Column, x: Column) -> Column:
+        clear = F.substring(text, (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int"))
+        hidden = F.repeat(F.lit(IDENTIFIER), (x["end"] - F.greatest(acc["at"], x["start"])).cast("int"))
+        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
+                        F.array_append(acc["parts"], F.concat(clear, hidden)).alias("parts"))
+
+    done = F.aggregate(spans, start, step, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def _contexts(text: Column, spans: str) -> Column:
     """The context of each of ``spans``, which are in the order of their starts.
 
@@ -151,12 +173,12 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
         look = {"email": "@", "phone": r"\+[0-9]"}.get(kind, r"[0-9][.\x20-]?[0-9]")
         found = _with_matches(found, f"_{kind}", PATTERNS[kind], look, text)
         found = found.withColumn(f"_{kind}", F.filter(f"_{kind}", _checker(kind)))
-    found = _with_matches(found, "_other", CANDIDATE, r"@|[0-9]", text)
     found = found.withColumn("_known", F.concat(*(F.transform(f"_{kind}", _labeller(kind)) for kind in KINDS)))
-    found = found.withColumn("_other", F.filter("_other", lambda x: ~F.exists(
-        "_known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))))
+    found = found.withColumn("_rest", _without(text, F.array_sort("_known")))
+    found = _with_matches(found, "_other", CANDIDATE, r"@|[0-9]", F.col("_rest"))
+    found = found.withColumn("_other", F.filter("_other", lambda x: x["value"].contains("@") | (F.length(_digits(x["value"])) >= 7)))
     found = found.withColumn("_all", F.array_sort(F.concat("_known", F.transform("_other", _labeller(None)))))
-    found = stored(found.withColumn("_contexts", _contexts(text, "_all")).drop("_other", *(f"_{kind}" for kind in KINDS))
+    found = stored(found.withColumn("_contexts", _contexts(text, "_all")).drop("_rest", "_other", *(f"_{kind}" for kind in KINDS))
                    .withColumn("_row", F.monotonically_increasing_id()), "personal")
 
     uses = found.select("_row", F.explode(F.arrays_zip("_all", "_contexts")).alias("x")).select(

@@ -74,6 +74,17 @@ def test_lists_pairs_and_first_words_have_contexts(spark):
     assert got[-3:] == ["Phone: [PHONE]\nPhone:  [PHONE]", "[EMAIL] or [EMAIL]", "[PHONE] is new"]
 
 
+def test_numbers_with_spaces_are_found_whole(spark):
+    seeds = [f"call me at +1 555 010 {k}" for k in range(1000, 1060)]
+    numbers = {"555 010 7777": "[PHONE]", "(555) 010-7777": "[PHONE]", "0555 / 010777 3rd floor": "[PHONE] 3rd floor",
+               "555 010 7777, 24 hours": "[PHONE] 24 hours", "555 010 7777 10.20.30.40": "[PHONE] [IP]",
+               "555 010 7777 +1 555 010 8888": "[PHONE] [PHONE]", "555 010": "555 010", "555  010  7777": "555  010  7777"}
+    got = masked(spark, [*seeds, *(f"call me at {number}" for number in numbers)])
+    assert got[len(seeds):] == [f"call me at {clean}" for clean in numbers.values()]
+    pairs = masked(spark, [*(f"{s} or" for s in seeds), "call me at 5550107 5550108"])
+    assert pairs[-1] == "call me at [PHONE] 5550108"
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     row = spark.sql("""select 'é0123456789' text, array(named_struct('kind','ip','start',5L,'end',7L),
         named_struct('kind','card','start',1L,'end',3L), named_struct('kind','phone','start',2L,'end',4L)) _spans""")
