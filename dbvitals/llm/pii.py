@@ -126,28 +126,47 @@ def _contexts(text: Column, spans: str) -> Column:
     return F.transform(tails, lambda tail: F.lower(F.regexp_extract(tail, CONTEXT, 1)))
 
 
-def _confident_contexts(uses: DataFrame, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
-    """Contexts (context, kind) in which nearly all values are identifiers of one kind.
+def _judged_contexts(edges: DataFrame, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
+    """Contexts (context, shape, kind, confidence) of ``edges`` in which nearly all values are identifiers of one kind.
 
-    ``uses`` holds (context, shape, value, kind), with a NULL kind for unknown
-    values. Values and contexts form a graph: a context is as sure as the mean of
-    its values, where one value counts as unsure; an unknown value is as sure as
-    its best context. Known values keep their full weight in every round.
+    Values and contexts form a graph: a context is as sure as the mean of its
+    values, where one value counts as unsure; an unknown value is as sure as its
+    best context. Known values keep their full weight in every round.
     """
-    edges = stored(uses.groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "contexts")
     sure = edges.select("*", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("weight"))
     for turn in range(rounds):
         contexts = sure.groupBy("context", "shape").agg(
             (F.sum("weight") / (F.count("*") + 1)).alias("confidence"), F.count("kind").alias("seeds"),
-            F.mode("kind").alias("found"))
+            F.mode("kind", True).alias("kind"))
         if turn == rounds - 1:
             break
-        best = (edges.where(F.col("kind").isNull()).join(contexts.where(F.col("seeds") >= min_seeds), ["context", "shape"])
+        best = (edges.where(F.col("kind").isNull()).join(contexts.where(F.col("seeds") >= min_seeds).drop("kind"), ["context", "shape"])
                 .groupBy("value").agg(F.max("confidence").alias("best")))
         sure = stored(edges.join(best, "value", "left").select(
             edges["*"], F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("weight")), "weights")
-    return contexts.where((F.col("confidence") >= min_confidence) & (F.col("seeds") >= min_seeds)).select(
-        "context", "shape", F.col("found").alias("kind"))
+    return contexts.where((F.col("confidence") >= min_confidence) & (F.col("seeds") >= min_seeds)).drop("seeds")
+
+
+def _confident_contexts(uses: DataFrame, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
+    """Contexts (context, shape, kind) that mark identifiers.
+
+    ``uses`` holds (context, shape, value, kind), with a NULL kind for unknown
+    values. Values found in confident contexts (see ``_judged_contexts``) become
+    known, with the kind of the surest, and all contexts are judged again, until no
+    new one is confident. Known values only increase, so that ends.
+    """
+    edges = stored(uses.groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "contexts")
+    before = 0
+    while True:
+        contexts = stored(_judged_contexts(edges, rounds, min_confidence, min_seeds), "patterns")
+        confident = contexts.count()
+        if confident == before:
+            return contexts.drop("confidence")
+        before = confident
+        found = (edges.where(F.col("kind").isNull()).drop("kind").join(broadcast_if_bounded(contexts), ["context", "shape"])
+                 .groupBy("value").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("found")))
+        edges = stored(edges.join(found, "value", "left").select(
+            "context", "shape", "value", F.coalesce("kind", "found").alias("kind")), "contexts")
 
 
 def _shape(value: Column) -> Column:
@@ -164,7 +183,8 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     identifier and the start of the text count as words (see ``_contexts``); contexts that
     hold at least ``min_seeds`` different seeds and are surer than ``min_confidence``
     (see ``_confident_contexts``) mark further words there that look like an address
-    or a number but match no pattern. ``_spans`` has both. A NULL or empty text has
+    or a number but match no pattern. What they mark are seeds for further contexts.
+    ``_spans`` has both. A NULL or empty text has
     none; repeated rows are treated alike.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -185,7 +205,7 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
         "_row", "x._all.*", F.col("x._contexts").alias("context"), _shape(F.col("x._all.value")).alias("shape"))
     unknown = uses.where(F.col("kind").isNull()).drop("kind")
     contexts = _confident_contexts(uses, rounds, min_confidence, min_seeds)
-    more = (unknown.join(broadcast_if_bounded(stored(contexts, "patterns")), ["context", "shape"])
+    more = (unknown.join(broadcast_if_bounded(contexts), ["context", "shape"])
             .groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_more")))
     base = F.transform("_known", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     ordered = F.flatten(F.array(*(F.array_sort(F.filter(F.concat("_base", F.coalesce("_more", F.expr("slice(_base, 1, 0)"))),

@@ -85,6 +85,14 @@ def test_numbers_with_spaces_are_found_whole(spark):
     assert pairs[-1] == "call me at [PHONE] 5550108"
 
 
+def test_found_numbers_reveal_further_contexts(spark):
+    texts = [f"call me at +1 555 010 {k}" for k in range(1000, 1030)]
+    for before, first, end in (("call me at", 100, 116), ("please dial now", 100, 124), ("my new fax", 116, 124)):
+        texts += [f"{before} 555-0100-{k}" for k in range(first, end)]
+    got = masked(spark, [*texts, "my new fax 555-0100-999", "part number is 555-0100-998"])
+    assert got[-2:] == ["my new fax [PHONE]", "part number is 555-0100-998"]
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     row = spark.sql("""select 'é0123456789' text, array(named_struct('kind','ip','start',5L,'end',7L),
         named_struct('kind','card','start',1L,'end',3L), named_struct('kind','phone','start',2L,'end',4L)) _spans""")
