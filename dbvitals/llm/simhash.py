@@ -48,13 +48,21 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
 
 
+def _still_open(far: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """``far`` and arrays that go with it, without the words in which all 64 distances exceed the radius."""
+    near = far != ~np.uint64(0)
+    if near.all():
+        return [far, *others]
+    return [np.broadcast_to(x, far.shape)[near] for x in (far, *others)]
+
+
 def within_radius(prints: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint, a bit row of those that differ from it in at most ``radius`` bits.
 
     Bit planes hold one bit of 64 fingerprints a word, so each step updates 64
     distances. Carry-save counters start at ``-radius - 1`` modulo their range, so
-    their overflow says that the radius is exceeded; once that holds for a query's
-    whole row, the row is left out of the remaining planes.
+    their overflow says that the radius is exceeded; a word in which that holds for
+    all, the query itself aside, is left out of the remaining planes.
     """
     n = len(prints)
     padded = np.zeros(-(-n // BITS) * BITS, np.uint64)
@@ -66,21 +74,25 @@ def within_radius(prints: np.ndarray, radius: int) -> np.ndarray:
     start = (1 << wide) - radius - 1
     near = np.zeros((n, planes.shape[1]), np.uint64)
     for at in range(0, n, QUERIES):
-        rows = np.arange(at, min(at + QUERIES, n))
-        counters = [np.full((len(rows), planes.shape[1]), ones if start >> k & 1 else 0, np.uint64)
+        queries = np.arange(at, min(at + QUERIES, n))
+        rows, columns = queries[:, None], np.arange(planes.shape[1])[None, :]
+        own = np.uint64(1) << (queries % BITS).astype(np.uint64)
+        counters = [np.full((len(queries), planes.shape[1]), ones if start >> k & 1 else 0, np.uint64)
                     for k in range(wide)]
         far = np.broadcast_to(~real, counters[0].shape).copy()
+        far[queries - at, queries // BITS] |= own
         for b in range(BITS):
-            carry = planes[b] ^ np.where(bits[rows, b, None] == 1, ones, np.uint64(0))
+            carry = planes[b][columns] ^ np.where(bits[rows, b] == 1, ones, np.uint64(0))
             for c in counters:
                 c ^= carry
                 carry &= ~c
             far |= carry
             if b % 8 == 7:
-                alive = (far != ones).any(axis=1)
-                if not alive.all():
-                    rows, far, counters = rows[alive], far[alive], [c[alive] for c in counters]
-        near[rows] = ~far
+                far, rows, columns, *counters = _still_open(far, rows, columns, *counters)
+                if not far.size:
+                    break
+        near[rows, columns] = ~far
+        near[queries, queries // BITS] |= own
     return near
 
 

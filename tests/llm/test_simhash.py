@@ -69,6 +69,15 @@ def test_bit_sliced_distances():
         assert (near[:, :len(prints)] == expected).all() and not near[:, len(prints):].any()
 
 
+def test_distances_beyond_the_radius_are_abandoned(monkeypatch):
+    left, still_open = [], simhash._still_open
+    monkeypatch.setattr(simhash, "_still_open", lambda *xs: (found := still_open(*xs), left.append(found[0].size))[0])
+    prints = np.random.default_rng(3).integers(0, 2**64, 200, np.uint64)
+    near = simhash.within_radius(prints, 4)
+    assert np.bitwise_count(near).sum() == 200
+    assert left[-1] == 0 and len(left) < 8
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 100), (7, 7), (None, 3)]
     random.Random(2).shuffle(edges)
