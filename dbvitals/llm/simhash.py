@@ -184,12 +184,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that of the smallest id.
+    """``docs`` with one row of each group of near duplicates: that of the smallest id.
 
-    All columns are kept as they are. Repeated rows of one id are one document.
-    Documents without an id can't be told apart and stay.
+    All columns are kept as they are. Each row is a document of its own, whatever its
+    id: rows of one id with different texts all stay, and a NULL id counts as the largest.
     """
-    found = near_duplicates(docs, shingle, radius, id_col, text_col)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, shingle, radius, "_row", text_col).select("_row", "component_id")
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row"))
+    kept = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(first["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

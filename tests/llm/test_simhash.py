@@ -91,4 +91,10 @@ def test_empty_and_null_ids(spark):
     df = spark.createDataFrame([(None, "x"), (4, "x"), (None, "y")], schema)
     got = {(r[0], r[2]) for r in simhash.near_duplicates(df).collect()}
     assert got == {(None, 4), (4, 4), (None, None)}
-    assert simhash.one_of_each_group(df).count() == 3
+    assert {tuple(r) for r in simhash.one_of_each_group(df).collect()} == {(4, "x"), (None, "y")}
+
+
+def test_rows_of_one_id_are_documents_of_their_own(spark):
+    rows = [(1, "red green blue"), (1, "one two three"), (2, "one two three"), (None, "left right"), (None, "left right")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "one two three"), (1, "red green blue"), (None, "left right")]
