@@ -116,8 +116,7 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = 4096, with_ids: boo
         def documents() -> Iterator[tuple[object, np.ndarray]]:
             for batch in batches:
                 id_type[:] = [batch.schema.field(0).type]
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield doc, encoder.encode(text.as_py())
+                yield from zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)))
 
         rows: list[tuple] = []
 

@@ -66,9 +66,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str,
         def blocks() -> Iterator[bytes]:
             names, ids, held = [], [], 0
             for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for doc, coded_text in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                     names.append(doc)
-                    ids.append(encoder.encode(text.as_py()))
+                    ids.append(coded_text)
                     held += len(ids[-1])
                     if held >= BLOCK_IDS:
                         yield coded(names, ids)

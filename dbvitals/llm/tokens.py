@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,8 @@ MAX_WORDS = 400_000
 MARK = b"\x01"
 # Words in one call; the tokenizer's time for a text grows faster than its length.
 CALL_WORDS = 64
+# Texts that are split into words together.
+CHUNK_BYTES = 8 << 20
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -58,20 +63,48 @@ class WordEncoder:
         raw, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self._mark)).tolist()
         self._recent.update(zip(words, map(raw.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)]))))
 
-    def encode(self, text: str | None, end_id: int = END_ID) -> np.ndarray:
-        """Little-endian 32-bit ids of ``text`` (NULL: empty) and the end id."""
-        words = (text or "").encode().split()
-        distinct = set(words)
+    def _lists(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, each as bytes."""
         if len(self._recent) > MAX_WORDS:
             self._recent, self._older = {}, self._recent
-        new = distinct.difference(self._recent)
-        met = new.intersection(self._older)
-        self._recent.update(zip(met, map(self._older.__getitem__, met)))
-        new = list(new - met)
-        marked = [w for w in new if MARK in w]
-        for w in marked:
-            self._recent[w] = self._ids(w).tobytes()
-        plain = [w for w in new if MARK not in w] if marked else new
-        for at in range(0, len(plain), CALL_WORDS):
-            self._learn(plain[at:at + CALL_WORDS])
-        return np.frombuffer(b"".join(map(self._recent.__getitem__, words)) + np.array(end_id, "<u4").tobytes(), "<u4")
+        new = []
+        for w in words:
+            if w not in self._recent:
+                if w in self._older:
+                    self._recent[w] = self._older[w]
+                elif MARK in w:
+                    self._recent[w] = self._ids(w).tobytes()
+                else:
+                    new.append(w)
+        for at in range(0, len(new), CALL_WORDS):
+            self._learn(new[at:at + CALL_WORDS])
+        return [self._recent[w] for w in words]
+
+    def _encode_some(self, texts: pa.Array, end: np.ndarray) -> Iterator[np.ndarray]:
+        # The end of a text counts as a word of its own, with the end id.
+        split = pc.ascii_split_whitespace(texts)
+        coded, ends = split.flatten().dictionary_encode(), np.diff(split.offsets.to_numpy()).cumsum()
+        known = [*self._lists(coded.dictionary.cast(pa.binary()).to_pylist()), end.tobytes()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()),
+                                       pa.array(np.frombuffer(b"".join(known), "<u4")))
+        places = np.insert(coded.indices.to_numpy(), ends, len(known) - 1)
+        stops = sizes[places].cumsum()[ends + np.arange(len(ends))]
+        yield from np.split(ids.take(pa.array(places)).flatten().to_numpy(), stops[:-1])
+
+    def encode_all(self, texts: pa.Array, end_id: int = END_ID) -> Iterator[np.ndarray]:
+        """Little-endian 32-bit ids of each text (NULL: empty) and the end id.
+
+        Texts of some ``CHUNK_BYTES`` together are split into words at once, so a word
+        that many of them hold is looked up once.
+        """
+        texts, end = pc.fill_null(texts, ""), np.array([end_id], "<u4")
+        chunk = pc.cumulative_sum(pc.binary_length(texts).cast(pa.int64())).to_numpy() // CHUNK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield from self._encode_some(texts[a:b], end)
+
+    def encode(self, text: str | None, end_id: int = END_ID) -> np.ndarray:
+        """The ids of one text, as in ``encode_all``."""
+        return next(self.encode_all(pa.array([text], pa.string()), end_id))
