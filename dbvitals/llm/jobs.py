@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbvitals.llm import mixing, nearest, packing, pii, quality_rules, repeats, simhash, token_files, warc
+from dbvitals.llm import (fill_in_middle, minhash, mixing, nearest, packing, pii, quality_rules, repeats, simhash,
+                          token_files, warc)
 from dbvitals.llm.common import read_corpus
 from dbvitals.session import fresh_path
 
@@ -75,6 +76,18 @@ def without_repeated_windows(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with checksums of it and of the text rebuilt from it."""
+    return fill_in_middle.fill_in_middle(read_corpus(spark, root, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of documents that share at least 85% of their word shingles."""
+    return minhash.near_duplicates(read_corpus(spark, root, "documents"))
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
