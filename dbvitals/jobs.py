@@ -18,8 +18,10 @@ from dbvitals.operators import (
     clusters,
     indexes,
     layout,
+    maintenance,
     orders,
     quality,
+    replication,
     reports,
     seed,
     statements,
@@ -145,6 +147,31 @@ def idle_indexes_over_window(spark: SparkSession, root: str) -> DataFrame:
     return indexes.idle_indexes_over_window(_t(spark, root, "index_stats"), WINDOW_START, AS_OF)
 
 
+def index_bloat_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Per index, the bytes it grew beyond the growth of its table's live rows."""
+    return indexes.index_bloat_estimate(_t(spark, root, "index_stats"), _t(spark, root, "table_stats"), AS_OF)
+
+
+# Maintenance ---------------------------------------------------------------
+
+def maintenance_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per primary, which indexes to drop and which tables to vacuum, in order."""
+    return maintenance.maintenance_plan(*(_t(spark, root, n) for n in ("db_instances", "index_stats", "table_stats", "table_catalog")),
+                                        as_of=AS_OF)
+
+
+def index_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Column sets that statements filter by on tables that are scanned too often."""
+    return maintenance.index_candidates(
+        statement_fingerprints(spark, root),
+        tables.seq_scan_tables(_t(spark, root, "table_catalog"), _t(spark, root, "table_stats"), as_of=AS_OF, ordered=False))
+
+
+def replica_lag_findings(spark: SparkSession, root: str) -> DataFrame:
+    """One finding per replica that lags its current primary by more than five minutes."""
+    return replication.replica_lag_findings(_t(spark, root, "replication_stats"), _t(spark, root, "db_instances"), AS_OF)
+
+
 # Tables --------------------------------------------------------------------
 
 def seq_scan_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -283,6 +310,11 @@ def finding_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.finding_trend(_t(spark, root, "finding_log"))
 
 
+def finding_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken series of runs in which an instance had one problem."""
+    return reports.finding_episodes(_t(spark, root, "finding_log"))
+
+
 def new_and_resolved_findings(spark: SparkSession, root: str) -> DataFrame:
     """Findings that appeared or disappeared between each instance's two latest runs."""
     return reports.new_and_resolved_findings(_t(spark, root, "finding_log"))

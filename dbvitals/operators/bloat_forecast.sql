@@ -8,6 +8,6 @@ WITH s AS (
   FROM s GROUP BY instance_id, schemaname, relname
 )
 SELECT instance_id, schemaname, relname, slope_per_day,
-       CASE WHEN 0.2 * live - dead <= 0 THEN 0.0
+       CASE WHEN 5 * dead > live THEN 0.0
             WHEN slope_per_day > 0 THEN (0.2 * live - dead) / slope_per_day END AS days_to_20pct
 FROM f WHERE n >= 3 AND live > 100

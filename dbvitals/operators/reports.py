@@ -13,6 +13,9 @@ from dbvitals.functions.exprs import global_row_number
 
 LOG_COLUMNS = ["run_id", "instance_id", "log_id", "check_name", "severity", "finding",
                "recommendation", "checked_at"]
+# A number that isn't part of a name, with a size unit after it.
+FIGURE = (r"(?<![\p{L}\p{N}_])[0-9]+(?:\.[0-9]+)?"
+          r"(?: (?:bytes|kB|MB|GB|TB|PB)(?![\p{L}\p{N}_]))?")
 # Severity order used when one finding appears more than once in a run.
 SEVERITY_WEIGHT = {"CRITICAL": 3, "WARN": 2, "OK": 1}
 
@@ -50,11 +53,10 @@ def actionable_findings(log: DataFrame, limit: int = 20) -> DataFrame:
 def finding_history(log: DataFrame) -> DataFrame:
     """The whole log, newest first, numbered over that order.
 
-    The numbered rows come out range-partitioned in rank order already, so no
-    final sort is added.
+    The numbered rows are read back from files, which Spark takes in any order, so
+    they are sorted by their number once more.
     """
-    return global_row_number(unique_findings(log).select(*LOG_COLUMNS), _newest_first(),
-                             sort_result=False)
+    return global_row_number(unique_findings(log).select(*LOG_COLUMNS), _newest_first())
 
 
 def critical_findings(log: DataFrame) -> DataFrame:
@@ -128,3 +130,25 @@ def recurring_findings(log: DataFrame, k: int = 4) -> DataFrame:
                     F.max_by("run_id", "run_pos").alias("first_run_id")))
     return (streaks.where(F.col("streak") >= k)
             .select(*ident, F.col("streak").cast("int").alias("streak"), "first_run_id"))
+
+
+def finding_episodes(log: DataFrame) -> DataFrame:
+    """When each problem appeared, how long it lasted, how bad it got and whether it is still open.
+
+    A problem is the text of a WARN or CRITICAL finding with its figures replaced by
+    ``?``, so new figures don't make a new problem. An episode is an unbroken series
+    of its instance's runs that all report it; a problem that returns gets a new one.
+    Windows hold one problem's runs, never an instance's findings.
+    """
+    found = unique_findings(log)
+    positions = _run_positions(found)
+    ident = ["instance_id", "check_name", "problem"]
+    reported = (found.where(F.col("severity").isin("WARN", "CRITICAL"))
+                .groupBy(*ident[:2], F.regexp_replace("finding", FIGURE, "?").alias("problem"), "run_id")
+                .agg(F.min("severity").alias("severity")).join(positions, ["instance_id", "run_id"]))
+    # Positions count from the newest run, so both numbers rise together until a run is missing.
+    series = F.col("run_pos") - F.row_number().over(Window.partitionBy(*ident).orderBy("run_pos"))
+    return (reported.withColumn("series", series).groupBy(*ident, "series")
+            .agg(F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"),
+                 F.count(F.lit(1)).cast("int").alias("runs"), F.min("severity").alias("worst_severity"),
+                 (F.min("run_pos") == 1).alias("is_open")).drop("series"))

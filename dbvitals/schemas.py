@@ -156,6 +156,13 @@ FINDING_LOG = _schema(
     ("checked_at", TimestampNTZType()),
 )
 
+REPLICATION_STATS = _schema(
+    ("instance_id", LongType()),
+    ("primary_instance_id", LongType()),
+    ("sampled_at", TimestampNTZType()),
+    ("last_commit_at", TimestampNTZType()),
+)
+
 # A finding before it is stamped into the log.
 FINDINGS = _schema(
     ("instance_id", LongType()),
@@ -178,4 +185,5 @@ TABLES = {
     "shop_products": SHOP_PRODUCTS,
     "shop_orders": SHOP_ORDERS,
     "finding_log": FINDING_LOG,
+    "replication_stats": REPLICATION_STATS,
 }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = ["db_instances", "query_log", "statement_stats", "table_catalog", "table_stats",
                "index_stats", "plan_captures", "plan_lines", "shop_customers", "shop_products",
-               "shop_orders", "finding_log"]
+               "shop_orders", "finding_log", "replication_stats"]
 
 
 def duckdb_rows(sql: str, folder: str):
