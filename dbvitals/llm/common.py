@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dbvitals.session import fresh_path
 
@@ -24,3 +25,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def set_aside(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The text, and all other columns in one struct ``doc``, where no name can clash with a helper's."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("doc"), F.col(text_col).alias("text"))
+
+
+def put_back(rows: DataFrame, columns: list[str], text_col: str = "text", **changed: Column) -> DataFrame:
+    """The columns that ``set_aside`` took, in their order, some of them changed."""
+    return rows.select(*(changed.get(c, F.col("text") if c == text_col else F.col("doc")[c]).alias(c) for c in columns))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.exprs import broadcast_if_bounded
-from dbvitals.llm.common import stored
+from dbvitals.llm.common import put_back, set_aside, stored
 
 KINDS = ("email", "ip", "card", "phone")
 # Each pattern may start only where a run of its first characters starts or the match
@@ -90,40 +92,93 @@ def _with_matches(df: DataFrame, name: str, pattern: str, first_look: str, text:
     return found.withColumn(name, spans).drop("_value", "_between", "_lengths", "_ends")
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """``text`` with ``IDENTIFIER`` for each character of ``spans``, which are in the order of their starts."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(items: Column) -> Column:
+    """The items in about as many chunks as each has items, so that no step copies or searches all of them."""
+    def cut(x: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(x))).cast("int"))
+        starts = F.filter(F.sequence(F.lit(0), F.size(x), size), lambda a: a < F.size(x))
+        return F.transform(starts, lambda a: F.slice(x, a + 1, size))
+
+    return _let(items, cut)
+
+
+def _states(items: Column, start: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The state after each item, where ``step`` makes it from the one before and the item."""
+    def begin(last: Column, of: str) -> Column:
+        return F.struct(last.cast(kind).alias("last"), F.array().cast(f"array<{of}>").alias("all"))
+
+    def one(acc: Column, x: Column) -> Column:
+        return _let(step(acc["last"], x).cast(kind), lambda s: F.struct(s.alias("last"), F.array_append(acc["all"], s).alias("all")))
+
+    def chunk(acc: Column, own: Column) -> Column:
+        return _let(F.aggregate(own, begin(acc["last"], kind), one),
+                    lambda r: F.struct(r["last"].alias("last"), F.array_append(acc["all"], r["all"]).alias("all")))
+
+    return F.flatten(F.aggregate(_chunks(items), begin(start, f"array<{kind}>"), chunk)["all"])
+
+
+def _reached(spans: Column) -> Column:
+    """``spans``, in the order of their starts, each with ``at``: how far those before it reach."""
+    def add(x: Column) -> Column:
+        ends = _states(x, F.lit(0), lambda last, s: F.greatest(last, s["end"]), "bigint")
+        return F.zip_with(x, F.concat(F.array(F.lit(0).cast("bigint")), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0)))),
+                          lambda s, at: F.struct(s.alias("span"), at.alias("at")))
 
-    def step(acc: Column, x: Column) -> Column:
-        clear = F.substring(text, (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int"))
-        hidden = F.repeat(F.lit(IDENTIFIER), (x["end"] - F.greatest(acc["at"], x["start"])).cast("int"))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
-                        F.array_append(acc["parts"], F.concat(clear, hidden)).alias("parts"))
+    return F.when(F.size(spans) > 0, _let(spans, add)).otherwise(F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(0).cast("bigint").alias("at"))))
 
-    done = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
 
+def _between(text: Column, reached: Column) -> Column:
+    """The text between each span and what those before it reach.
 
-def _contexts(text: Column, spans: str) -> Column:
+    Long texts are cut in two steps, as a substring is looked for from the start.
+    """
+    def section(own: Column) -> Column:
+        last = F.element_at(own, -1)
+        length = F.greatest(last["at"], last["span"]["start"]) - own[0]["at"]
+        return F.struct(own.alias("own"), F.substring(text, (own[0]["at"] + 1).cast("int"), length.cast("int")).alias("text"))
+
+    return F.flatten(F.transform(F.transform(_chunks(reached), section), lambda c: F.transform(
+        c["own"], lambda x: F.substring(c["text"], (x["at"] - c["own"][0]["at"] + 1).cast("int"), (x["span"]["start"] - x["at"]).cast("int")))))
+
+
+def _rewritten(text: Column, reached: Column, written: Callable[[Column], Column]) -> Column:
+    """The text with ``written(x)`` in the place of each reached span."""
+    def join(r: Column) -> Column:
+        last = F.element_at(r, -1)
+        rest = F.substring(text, (F.greatest(last["at"], last["span"]["end"]) + 1).cast("int"), F.length(text))
+        return F.concat(F.array_join(F.zip_with(_between(text, r), r, lambda clear, x: F.concat(clear, written(x))), ""), rest)
+
+    return _let(reached, lambda r: F.when(F.size(r) > 0, join(r)).otherwise(text))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with ``IDENTIFIER`` for each character of ``spans``, which are in the order of their starts."""
+    return _rewritten(text, _reached(spans), lambda x: F.repeat(
+        F.lit(IDENTIFIER), (x["span"]["end"] - F.greatest(x["at"], x["span"]["start"])).cast("int")))
+
+
+def _contexts(text: Column, spans: Column) -> Column:
     """The context of each of ``spans``, which are in the order of their starts.
 
     It is taken from all of the text before, where ``IDENTIFIER`` stands for each
     earlier span and ``START`` for the text's start, so none is empty. A span that
     overlaps an earlier one has the context of that.
     """
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("tails"))
+    def step(last: Column, x: Column) -> Column:
+        before = F.concat(F.coalesce(F.concat(last, F.lit(IDENTIFIER)), F.lit(START + " ")), x["clear"])
+        return F.when(x["inside"], last).otherwise(F.substring(F.regexp_replace(before, r"[\x20\x09-\x0D]+", " "), -82, 82))
 
-    def step(acc: Column, x: Column) -> Column:
-        last = F.try_element_at(acc["tails"], F.lit(-1))
-        clear = F.substring(text, (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int"))
-        before = F.concat(F.coalesce(F.concat(last, F.lit(IDENTIFIER)), F.lit(START + " ")), clear)
-        tail = F.when(x["start"] < acc["at"], last).otherwise(
-            F.substring(F.regexp_replace(before, r"[\x20\x09-\x0D]+", " "), -82, 82))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.array_append(acc["tails"], tail).alias("tails"))
+    def tails(r: Column) -> Column:
+        pieces = F.zip_with(_between(text, r), r, lambda clear, x: F.struct(
+            clear.alias("clear"), (x["span"]["start"] < x["at"]).alias("inside")))
+        return _states(pieces, F.lit(None), step, "string")
 
-    tails = F.aggregate(spans, start, step, lambda acc: acc["tails"])
-    return F.transform(tails, lambda tail: F.lower(F.regexp_extract(tail, CONTEXT, 1)))
+    return F.transform(_let(_reached(spans), tails), lambda tail: F.lower(F.regexp_extract(tail, CONTEXT, 1)))
 
 
 def _judged_contexts(edges: DataFrame, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
@@ -198,7 +253,7 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     found = _with_matches(found, "_other", CANDIDATE, r"@|[0-9]", F.col("_rest"))
     found = found.withColumn("_other", F.filter("_other", lambda x: x["value"].contains("@") | (F.length(_digits(x["value"])) >= 7)))
     found = found.withColumn("_all", F.array_sort(F.concat("_known", F.transform("_other", _labeller(None)))))
-    found = stored(found.withColumn("_contexts", _contexts(text, "_all")).drop("_rest", "_other", *(f"_{kind}" for kind in KINDS))
+    found = stored(found.withColumn("_contexts", _contexts(text, F.col("_all"))).drop("_rest", "_other", *(f"_{kind}" for kind in KINDS))
                    .withColumn("_row", F.monotonically_increasing_id()), "personal")
 
     uses = found.select("_row", F.explode(F.arrays_zip("_all", "_contexts")).alias("x")).select(
@@ -234,16 +289,17 @@ def span_text(spans: Column | str) -> Column:
 
 def redacted(text_col: str = "text", spans: str = "_spans") -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans merge into the first."""
-    text = F.col(text_col)
     in_order = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    return _rewritten(F.col(text_col), _reached(in_order), lambda x: F.when(x["span"]["start"] < x["at"], "").otherwise(
+        F.concat(F.lit("["), F.upper(x["span"]["kind"]), F.lit("]"))))
+
 
-    def step(acc: Column, x: Column) -> Column:
-        clear = F.substring(text, (acc["at"] + 1).cast("int"), (x["start"] - acc["at"]).cast("int"))
-        parts = F.when(x["start"] < acc["at"], acc["parts"]).otherwise(
-            F.concat(acc["parts"], F.array(clear, F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), parts.alias("parts"))
+def masked(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with personal data replaced by its kind, and its length counted anew where it has such a column.
 
-    done = F.aggregate(in_order, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    All rows and other columns stay as they are, whatever their names; a NULL text
+    stays NULL.
+    """
+    found = with_personal_data(set_aside(docs, text_col)).withColumn("text", redacted())
+    lengths = {length_col: F.length("text").cast(docs.schema[length_col].dataType)} if length_col in docs.columns else {}
+    return put_back(found, docs.columns, text_col, **lengths)

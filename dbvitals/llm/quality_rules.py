@@ -8,7 +8,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dbvitals.llm.common import stored
+from dbvitals.llm.common import put_back, set_aside, stored
 from dbvitals.llm.text_statistics import with_text_statistics
 
 
@@ -165,3 +165,8 @@ def judged(docs: DataFrame, rules: list[Rule], min_words: int = 50, max_repeated
     failed = (n < min_words) | (100 * F.col("_stats.n_repeat_words") > max_repeated * n)
     return (with_text_statistics(docs, text_col).withColumn("_base_failed", failed)
             .withColumn("_kept", ~F.col("_base_failed") & verdict(rules)))
+
+
+def kept(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that both the base rules and ``rules`` keep (see ``judged``), with all columns as they are."""
+    return put_back(judged(set_aside(docs, text_col), rules).where("_kept"), docs.columns, text_col)

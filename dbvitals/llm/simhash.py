@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.exprs import broadcast_if_bounded
-from dbvitals.llm.common import stored
+from dbvitals.llm.common import put_back, set_aside, stored
 from dbvitals.llm.components import connected_components
 
 BITS = 64
@@ -189,8 +189,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4,
     All columns are kept as they are. Each row is a document of its own, whatever its
     id: rows of one id with different texts all stay, and a NULL id counts as the largest.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows, shingle, radius, "_row", text_col).select("_row", "component_id")
-    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row"))
-    kept = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(first["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = stored(set_aside(docs, text_col).withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, shingle, radius, "row").select("row", "component_id")
+    name = F.col("doc")[id_col]
+    first = F.min(F.struct(name.isNull().alias("unnamed"), name.alias("id"), "row"))
+    kept = groups.join(rows.select("row", "doc"), "row").groupBy("component_id").agg(first["row"].alias("row"))
+    return put_back(rows.join(kept, "row", "left_semi"), docs.columns, text_col)

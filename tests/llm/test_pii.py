@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,13 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
         named_struct('kind','card','start',1L,'end',3L), named_struct('kind','phone','start',2L,'end',4L)) _spans""")
     assert row.select(pii.redacted()).first()[0] == "é[CARD]3[IP]6789"
     assert pii.with_personal_data(row.select("text").where(F.lit(False))).count() == 0
+
+
+def test_time_grows_with_the_number_of_addresses(spark):
+    took = {}
+    for n in (10, 4000, 16000):
+        text = " ".join(f"1.2.{i % 250}.{i % 199}" for i in range(n))
+        start = time.monotonic()
+        assert masked(spark, [text]) == [" ".join(["[IP]"] * n)]
+        took[n] = time.monotonic() - start
+    assert took[16000] < 6 * took[4000]
