@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -47,29 +48,54 @@ class OpenWindows:
         self.members[level + length].append(window)
         return None
 
-    def rest(self) -> Iterator[object]:
-        """The pieces of all windows that never became full."""
+    def rest(self) -> Iterator[list[object]]:
+        """The windows that never became full, the fullest first."""
         for level in reversed(self.members):
-            for window in level:
-                yield from window
+            yield from level
 
 
-def _final_lengths(total: int, size: int) -> Iterator[int]:
-    """Full windows, then the powers of two that make up what is left."""
-    for _ in range(total // size):
-        yield size
-    left = total % size
+def _move(loose: deque[tuple], window: list[tuple], need: int) -> int:
+    """Move the next loose piece, or its first ``need`` tokens, into ``window``; return how many it got."""
+    doc, start, ids, total = loose.popleft()
+    window.append((doc, start, ids[:need], total))
+    if len(ids) > need:
+        loose.appendleft((doc, start + need, ids[need:], total))
+    return len(window[-1][2])
+
+
+def _filled(windows: Iterable[list[tuple]], size: int) -> Iterator[list[tuple]]:
+    """Full sequences from partly filled ``windows``, the fullest first, and powers of two for the last tokens.
+
+    The emptiest windows are taken apart, and their pieces cut, to fill the others.
+    """
+    queue, loose = deque(windows), deque()
+    while queue:
+        window = queue.popleft()
+        need = size - sum(len(piece[2]) for piece in window)
+        while need and (loose or queue):
+            if not loose:
+                loose.extend(queue.pop())
+            need -= _move(loose, window, need)
+        if need:
+            loose.extend(window)
+        else:
+            yield window
+    left = sum(len(piece[2]) for piece in loose)
     while left:
-        yield (part := 1 << (left.bit_length() - 1))
-        left -= part
+        length = need = 1 << (left.bit_length() - 1)
+        sequence = []
+        while need:
+            need -= _move(loose, sequence, need)
+        left -= length
+        yield sequence
 
 
 def pack(documents: Iterator[tuple[object, np.ndarray]], size: int) -> Iterator[list[tuple]]:
     """Sequences as lists of (document, start, ids, tokens of the document).
 
     Documents are taken in turn. Whole windows of a long document stand alone and
-    its remainder is placed. What is left in open windows at the end is joined and
-    cut into full windows and lengths of a power of two, so nothing is padded.
+    its remainder is placed. At the end the emptiest open windows fill the others,
+    and a few last tokens make sequences of a power of two, so nothing is padded.
     """
     windows = OpenWindows(size)
     for doc, ids in documents:
@@ -80,18 +106,7 @@ def pack(documents: Iterator[tuple[object, np.ndarray]], size: int) -> Iterator[
             full = windows.place((doc, whole, ids[whole:], len(ids)), len(ids) - whole)
             if full:
                 yield full
-    left = list(windows.rest())
-    at, cut = 0, 0
-    for length in _final_lengths(sum(len(x[2]) for x in left), size):
-        sequence = []
-        while length:
-            doc, start, ids, total = left[at]
-            part = ids[cut:cut + length]
-            sequence.append((doc, start + cut, part, total))
-            length, cut = length - len(part), cut + len(part)
-            if cut == len(ids):
-                at, cut = at + 1, 0
-        yield sequence
+    yield from _filled(windows.rest(), size)
 
 
 def packed(docs: DataFrame, tokenizer_path: str, size: int = 4096, with_ids: bool = True,
