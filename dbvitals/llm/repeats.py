@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.functions.exprs import broadcast_if_bounded
 from dbvitals.llm.common import stored
+from dbvitals.llm.files import read_range, write_file
+from dbvitals.session import fresh_path
 
 # Texts that are hashed together, and fingerprints that are sorted together, in one task.
 BLOCK_BYTES, BUCKET_KEYS = 4 << 20, 2 << 20
@@ -72,8 +76,9 @@ class Block:
     """Some documents of one task: their symbols in a row and where each document ends."""
 
     def __init__(self, row: dict, kind: Passages) -> None:
-        self.kind, self.ids = kind, row["ids"]
-        data, ends = zstandard.decompress(row["data"]), np.array([0, *row["ends"]])
+        self.kind, self.ids, self.twice = kind, row["ids"], row["twice"]
+        data = zstandard.decompress(read_range(row["uri"], row["at"], row["size"]))
+        ends = np.array([0, *row["ends"]])
         self.texts = [data[a:b] for a, b in zip(ends, ends[1:])]
         if kind.by_words:
             self.texts = [t.split() for t in self.texts]
@@ -142,32 +147,57 @@ def _flags_of(keys: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
     return (elsewhere | (count > 1))[place]
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents in rows of about ``BLOCK_BYTES``, written once, as every later step must see the same rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, n, coder = TaskContext.get().partitionId() << 32, 0, zstandard.ZstdCompressor(level=1)
-        ids, texts, held = [], [], 0
+def _without_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text, ``twice``, ``copy``): whether a text occurs again, and in a row of a smaller id."""
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                        F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest"))
+    again = broadcast_if_bounded(named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                                 .where("n > 1").select("digest", "first"))
+    return named.join(again.withColumn("twice", F.lit(True)), "digest", "left").select(
+        "id", "text", F.coalesce("twice", F.lit(False)).alias("twice"),
+        (F.coalesce("twice", F.lit(False)) & ~F.col("id").eqNullSafe(F.col("first"))).alias("copy"))
 
-        def close() -> pa.RecordBatch:
-            ends = np.cumsum([len(t) for t in texts])
-            row = {"block": first + n, "ids": list(ids), "ends": ends.tolist(), "data": coder.compress(b"".join(texts))}
-            ids.clear(), texts.clear()
-            return pa.RecordBatch.from_pylist([row], schema=pa.schema(
-                {"block": pa.int64(), "ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "data": pa.binary()}))
 
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc)
-                texts.append((text.as_py() or "").encode())
-                held += len(texts[-1])
-                if held >= BLOCK_BYTES:
-                    yield close()
-                    n, held = n + 1, 0
-        if ids:
-            yield close()
+def _blocks(texts: DataFrame, folder: str) -> DataFrame:
+    """The texts in blocks of about ``BLOCK_BYTES``, each a range of a file under ``folder``.
 
-    return stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        run, "block long, ids array<long>, ends array<long>, data binary"), "text-blocks")
+    Later steps pass on where a block is and read it themselves, so texts are never shuffled.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, coder, rows = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=1), []
+        at = 0
+
+        def coded(held: list[tuple]) -> bytes:
+            nonlocal at
+            ids, texts, twice = zip(*held)
+            data = coder.compress(b"".join(texts))
+            rows.append({"block": first + len(rows), "ids": ids, "twice": twice, "at": at, "size": len(data),
+                         "ends": np.cumsum([len(t) for t in texts]).tolist()})
+            at += len(data)
+            return data
+
+        def blocks() -> Iterator[bytes]:
+            held, size = [], 0
+            for batch in batches:
+                for doc, text, twice in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
+                    held.append((doc, text.as_py().encode(), twice))
+                    size += len(held[-1][1])
+                    if size >= BLOCK_BYTES:
+                        yield coded(held)
+                        held, size = [], 0
+            if held:
+                yield coded(held)
+
+        waiting = blocks()
+        start = next(waiting, None)
+        if start is not None:
+            uri = write_file(folder, f"texts-{uuid4().hex}.bin", chain([start], waiting))
+            yield pa.RecordBatch.from_pylist([{**row, "uri": uri} for row in rows], schema=pa.schema({
+                "block": pa.int64(), "ids": pa.list_(pa.int64()), "twice": pa.list_(pa.bool_()), "ends": pa.list_(pa.int64()),
+                "uri": pa.string(), "at": pa.int64(), "size": pa.int64()}))
+
+    return stored(texts.mapInArrow(
+        run, "block long, ids array<long>, twice array<boolean>, ends array<long>, uri string, at long, size long"), "text-blocks")
 
 
 def _joined_flags(rows: list[dict] | None) -> np.ndarray:
@@ -177,7 +207,7 @@ def _joined_flags(rows: list[dict] | None) -> np.ndarray:
 
 
 def _seen_elsewhere(blocks: DataFrame, keys_of: Callable[[Block, dict], tuple[np.ndarray, np.ndarray | None]],
-                    kind: Passages, n_buckets: int, name: str) -> DataFrame:
+                    kind: Passages, n_tasks: int, n_buckets: int, name: str) -> DataFrame:
     """(block, ``name``): for each distinct key of a block, whether another block has it.
 
     A block sends each key once, however often it has it, so no key is frequent.
@@ -221,7 +251,7 @@ def _seen_elsewhere(blocks: DataFrame, keys_of: Callable[[Block, dict], tuple[np
         return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "n": pa.array(sizes, pa.int32()),
                          "flags": pa.array(packed, pa.binary())})
 
-    sent = blocks.mapInArrow(send, "bucket int, block long, keys binary, ids binary")
+    sent = blocks.repartition(n_tasks).mapInArrow(send, "bucket int, block long, keys binary, ids binary")
     answers = sent.groupBy("bucket").applyInArrow(compare, "block long, bucket int, n int, flags binary")
     return stored(answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "flags")).alias(name)), name)
 
@@ -235,18 +265,31 @@ def without_repeats(docs: DataFrame, kind: Passages, id_col: str = "doc_id", tex
     For ``BYTES_200`` a passage goes wherever it occurs more than once, for
     ``WORDS_13`` wherever a document with a smaller id has it; a NULL id counts as
     the largest. A NULL text is empty; repeated rows are documents of their own.
-    Passages are compared by 64-bit fingerprints.
+    Passages are compared by 64-bit fingerprints. Of equal texts only that of the
+    smallest id is compared with others; the rest are known to repeat.
     """
-    blocks = _blocks(docs, id_col, text_col)
-    size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    texts = _without_copies(docs, id_col, text_col)
+    blocks = _blocks(texts.where("NOT copy").drop("copy"), fresh_path(docs.sparkSession, "texts"))
+    n_blocks, size = blocks.agg(F.count("*"), F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0))).first()
     n_buckets = max(8, int(size // (6 if kind.by_words else 1) // BUCKET_KEYS) // 2)
-    anchors = _seen_elsewhere(blocks, lambda b, row: (b.anchors(), None), kind, n_buckets, "anchors")
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_blocks // 4)
+    anchors = _seen_elsewhere(blocks, lambda b, row: (b.anchors(), None), kind, n_tasks, n_buckets, "anchors")
 
     def passages(block: Block, row: dict) -> tuple[np.ndarray, np.ndarray | None]:
         starts, keys = block.passages(_joined_flags(row["anchors"]))
         return keys, block.document_ids(starts) if kind.earlier_only else None
 
-    marked = _seen_elsewhere(blocks.join(anchors, "block", "left"), passages, kind, n_buckets, "passages")
+    marked = _seen_elsewhere(blocks.join(anchors, "block", "left"), passages, kind, n_tasks, n_buckets, "passages")
+
+    def result(doc: int | None, text: bytes | list[bytes], gone: np.ndarray) -> tuple:
+        runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+        kept = (b" ".join(w for w, g in zip(text, gone.tolist()) if not g) if kind.by_words
+                else np.frombuffer(text, np.uint8)[~gone].tobytes())
+        return doc, len(text), int(gone.sum()), runs, kept
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            zip(*rows), [*[pa.int64()] * 4, pa.binary()])], [id_col, "n", "n_removed", "n_spans", "kept"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,14 +297,20 @@ def without_repeats(docs: DataFrame, kind: Passages, id_col: str = "doc_id", tex
                 block = Block(row, kind)
                 gone = block.covered(_joined_flags(row["anchors"]), _joined_flags(row["passages"]))
                 rows = []
-                for doc, text, end in zip(block.ids, block.texts, block.ends):
+                for doc, text, end, twice in zip(block.ids, block.texts, block.ends, block.twice):
                     own = gone[end - len(text):end]
-                    runs = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                    kept = (b" ".join(w for w, g in zip(text, own.tolist()) if not g) if kind.by_words
-                            else np.frombuffer(text, np.uint8)[~own].tobytes())
-                    rows.append((doc, len(text), int(own.sum()), runs, kept))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), [*[pa.int64()] * 4, pa.binary()])], [id_col, "n", "n_removed", "n_spans", "kept"])
+                    if twice and not kind.earlier_only and len(text) >= kind.length:
+                        own[:] = True
+                    rows.append(result(doc, text, own))
+                yield table(rows)
 
-    return (blocks.join(anchors, "block", "left").join(marked, "block", "left")
-            .mapInArrow(cut, f"`{id_col}` long, n long, n_removed long, n_spans long, kept binary"))
+    def cut_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.as_py().encode() for t in batch[1]]
+            texts = [t.split() for t in texts] if kind.by_words else texts
+            yield table([result(doc, t, np.full(len(t), len(t) >= kind.length)) for doc, t in zip(batch[0].to_pylist(), texts)])
+
+    schema = f"`{id_col}` long, n long, n_removed long, n_spans long, kept binary"
+    copies = texts.where("copy").select("id", "text").mapInArrow(cut_copies, schema)
+    return (blocks.join(anchors, "block", "left").join(marked, "block", "left").repartition(n_tasks)
+            .mapInArrow(cut, schema).unionByName(copies))
