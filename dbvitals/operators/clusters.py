@@ -65,7 +65,8 @@ def statement_clusters(query_log: DataFrame, k: int = 6, seed: int = 42, max_ite
     ])
     model = pipeline.fit(feats)
     assigned = model.transform(feats).drop("_raw", "_features")
+    # One row per cluster, so at most k.
     summary = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         (F.sum(F.col("avg_ms") * F.col("calls")) / F.sum("calls")).alias("cluster_avg_ms"))
-    return assigned.join(summary, "cluster").select(*out_cols)
+    return assigned.join(F.broadcast(summary), "cluster").select(*out_cols)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,23 +98,37 @@ PROFILE_COLUMNS = ["column_name", "row_count", "null_count", "distinct_count", "
                    "max_value"]
 
 
+WHOLE_NUMBERS = ("byte", "short", "integer", "long")
+
+
+def _distinct_numbers(df: DataFrame, c: str) -> DataFrame:
+    """The exact number of distinct values of a whole-number column, from a bitmap per 32,768 neighbours."""
+    value = F.col(c).cast("long")
+    pages = (df.where(value.isNotNull()).groupBy(F.bitmap_bucket_number(value).alias("page"))
+             .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value))).alias("n")))
+    return pages.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("distinct_count")).select(F.lit(c).alias("column_name"), "distinct_count")
+
+
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows, NULLs, exact distinct values, minimum and maximum per column.
 
     Minimum and maximum use each column's own ordering (strings by code point)
     and are shown as the column's standard text. Counts, minima and maxima are
-    one partial aggregate; the exact distinct counts are a second aggregate,
-    which Spark expands into one shuffle that de-duplicates every column's
-    values on the map side. The two one-row-per-column results join on the
-    column name.
+    one partial aggregate. Whole numbers are counted with bitmaps, each from a scan
+    of that column alone; the other columns share one aggregate, which Spark expands
+    into one shuffle that de-duplicates their values on the map side. The
+    one-row-per-column results join on the column name.
     """
     cols = list(columns) if columns is not None else df.columns
     basic = _basic_profile(df, cols).drop("distinct_count")
-    counted = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)])
-    distinct = counted.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
-        for i, c in enumerate(cols)])).alias("d")).select("d.*")
-    return basic.join(distinct, "column_name").select(*PROFILE_COLUMNS)
+    whole = [c for c in cols if df.schema[c].dataType.typeName() in WHOLE_NUMBERS]
+    parts = [_distinct_numbers(df, c) for c in whole]
+    if others := [c for c in cols if c not in whole]:
+        counted = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(others)])
+        parts.append(counted.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
+            for i, c in enumerate(others)])).alias("d")).select("d.*"))
+    return basic.join(reduce(DataFrame.unionByName, parts), "column_name").select(*PROFILE_COLUMNS)
 
 
 def _sketch_input(df: DataFrame, c: str):

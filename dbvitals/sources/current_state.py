@@ -4,11 +4,11 @@ Snapshot exports arrive out of order and some arrive twice. The merge keeps, per
 key, the row with the greatest snapshot time, so replaying a snapshot or applying
 an older one after a newer one changes nothing.
 
-The table is versioned copy-on-write: ``<path>/version=<n>`` holds a complete
-state and a merge writes version n + 1 from version n plus the new rows, so a
-failed merge never damages the current version and readers always see a
-committed one. State is one row per object (a fleet's tables, indexes or
-statements), far smaller than the snapshot history.
+The table is copy-on-write in ``BUCKETS`` buckets of keys. A merge writes the buckets
+that its rows touch under ``<path>/version=<n>/rows`` and then, under ``places``, in
+which version each bucket's newest rows are; other buckets stay as they are. A
+version without that list isn't committed, so a failed merge changes nothing and
+readers always see a whole state.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from dbvitals.functions.exprs import ntz_lit
 from pyspark.sql.types import StructType
 
+from dbvitals.functions.exprs import ntz_lit
 from dbvitals.sources import storage
 
 TABLE_KEYS = ["instance_id", "schemaname", "relname"]
 INDEX_KEYS = ["instance_id", "schemaname", "indexrelname"]
 STATEMENT_KEYS = ["instance_id", "queryid"]
+BUCKETS = 64
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], ts: str = "snapshot_at") -> DataFrame:
@@ -40,32 +40,44 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], ts: str = "snapshot_at"
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = []
-    for name in storage.child_dirs(spark, path):
-        if name.startswith("version=") and storage.committed(spark, f"{path}/{name}"):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    found = [name.split("=", 1)[1] for name in storage.child_dirs(spark, path) if name.startswith("version=")]
+    return sorted(int(v) for v in found if storage.committed(spark, f"{path}/version={v}/places"))
+
+
+def _places(spark: SparkSession, path: str, version: int) -> dict[int, int]:
+    """The version that holds each bucket's newest rows, at most ``BUCKETS`` entries."""
+    return {r["bucket"]: r["version"] for r in spark.read.schema("bucket int, version int")
+            .parquet(f"{path}/version={version}/places").collect()}
+
+
+def _read_buckets(spark: SparkSession, path: str, places: dict[int, int], schema: StructType) -> DataFrame:
+    if not places:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/version={v}/rows/bucket={b}" for b, v in places.items()))
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The newest committed version of the table at ``path``, or None if there is none."""
+    """The newest committed state of the table at ``path``, or None if there is none."""
     versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
+    return _read_buckets(spark, path, _places(spark, path, versions[-1]), schema) if versions else None
 
 
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str],
                   ts: str = "snapshot_at") -> DataFrame:
     """Merge snapshot rows into the current-state table at ``path``; return the new state."""
-    spark = updates.sparkSession
+    spark, schema = updates.sparkSession, updates.schema
     versions = _versions(spark, path)
-    current = read_current(spark, path, updates.schema)
-    rows = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    state = newest_per_key(rows, keys, ts).select(*updates.columns)
-    target = f"{path}/version={(versions[-1] + 1) if versions else 1}"
-    state.write.mode("overwrite").parquet(target)
-    return spark.read.schema(updates.schema).parquet(target)
+    places = _places(spark, path, versions[-1]) if versions else {}
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+    touched = {r["bucket"] for r in updates.select(bucket).distinct().collect()}
+    current = _read_buckets(spark, path, {b: v for b, v in places.items() if b in touched}, schema)
+    state = newest_per_key(current.unionByName(updates), keys, ts).select(*updates.columns, bucket)
+    version = versions[-1] + 1 if versions else 1
+    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version}/rows")
+    places |= dict.fromkeys(touched, version)
+    (spark.createDataFrame(sorted(places.items()), "bucket int, version int").coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/version={version}/places"))
+    return _read_buckets(spark, path, places, schema)
 
 
 STATEMENT_COLUMNS = ["instance_id", "queryid", "snapshot_at", "query", "calls", "total_exec_time",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,7 +41,7 @@ def spread_thin_scan(scan: DataFrame) -> DataFrame:
     try:
         cores = scan.sparkSession.sparkContext.defaultParallelism
         splits = scan.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return scan
     return scan if splits >= cores else scan.repartition(cores)

@@ -13,6 +13,7 @@ from dbvitals.session import fresh_path
 from dbvitals.sources import current_state, findings_log, ingest
 from dbvitals.sources.tables import read_table, table_path
 from dbvitals.streaming import telemetry
+from tests.builders import SNAP, table_row, tables_df
 from tests.conftest import data_dir
 
 ROOT = "sf0.01"
@@ -259,3 +260,21 @@ def test_compacted_batch_table_reads_the_same(spark, tmp_path):
     src.where(F.col("logged_at") > F.lit(bounds[1])).write.parquet(str(landing / "c"))
     out = telemetry.streaming_window_stats(spark, *args)
     assert rows(out) == rows(jobs.streaming_window_stats(spark, data_dir(ROOT)))
+
+
+def test_a_merge_leaves_untouched_buckets_alone(spark, tmp_path):
+    path = str(tmp_path / "state")
+    rows = [table_row(i, f"t{i}", seq_scan=1) for i in range(40)]
+    current_state.merge_table_stats(tables_df(spark, rows), path)
+    later = table_row(7, "t7", seq_scan=9, snapshot_at=SNAP + dt.timedelta(days=1))
+    state = current_state.merge_table_stats(tables_df(spark, [later]), path)
+    written = list((tmp_path / "state" / "version=2" / "rows").glob("bucket=*"))
+    assert len(written) == 1
+    assert {r["instance_id"]: r["seq_scan"] for r in state.collect()} == {i: 9 if i == 7 else 1 for i in range(40)}
+
+
+def test_a_merge_without_its_list_of_places_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "state")
+    first = current_state.merge_table_stats(tables_df(spark, [table_row(1, "t", seq_scan=1)]), path)
+    first.write.parquet(f"{path}/version=2/rows/bucket=0")
+    assert current_state.read_current(spark, path, first.schema).count() == 1
