@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dbvitals.operators import (
     cache,
     clusters,
+    incidents,
     indexes,
     layout,
     maintenance,
@@ -28,12 +29,14 @@ from dbvitals.operators import (
     suite,
     tables,
     trends,
+    tuning,
     workload,
 )
+from dbvitals.functions.exprs import CURRENT_SNAPSHOT
 from dbvitals.plans import analysis
-from dbvitals.schemas import SHOP_ORDERS
+from dbvitals.schemas import SHOP_ORDERS, TABLES
 from dbvitals.session import fresh_path
-from dbvitals.sources import current_state, findings_log, ingest
+from dbvitals.sources import current_state, customers, findings_log, ingest, snapshots, statement_totals
 from dbvitals.sources.tables import load_table as load_files
 from dbvitals.sources.tables import read_table, spread_thin_scan, table_path
 from dbvitals.streaming import telemetry
@@ -279,6 +282,16 @@ def run_diagnostics(spark: SparkSession, root: str) -> DataFrame:
                                  t["plan_lines"], as_of=AS_OF)
 
 
+def stored_snapshot_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """The suite on telemetry stored by day, reading only the days with newest snapshots."""
+    t, work = _telemetry(spark, root), fresh_path(spark, "snapshots")
+    for name in ("statement_stats", "table_stats", "index_stats"):
+        snapshots.store_snapshots(t[name], f"{work}/{name}", load_id=0)
+        t[name] = snapshots.newest_snapshots(spark, f"{work}/{name}", TABLES[name], AS_OF)
+    return suite.run_diagnostics(t["db_instances"], t["statement_stats"], t["table_catalog"], t["table_stats"],
+                                 t["index_stats"], t["plan_captures"], t["plan_lines"], as_of=CURRENT_SNAPSHOT)
+
+
 def instance_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per instance, its current findings by severity and the worst severity."""
     return suite.instance_health_scorecard(run_diagnostics(spark, root),
@@ -391,6 +404,14 @@ def ingest_query_log(spark: SparkSession, root: str) -> DataFrame:
                                    base_path=root)
 
 
+def daily_statement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Statement counters per instance, summed from the daily totals that loading the log keeps."""
+    work = fresh_path(spark, "statement_totals")
+    ingest.ingest_query_log(spark, _stream_source(root, "query_log"), f"{work}/executions", f"{work}/quarantine",
+                            f"{work}/checkpoint", base_path=root, totals_path=f"{work}/totals")
+    return statement_totals.read_totals(spark, f"{work}/totals")
+
+
 def ingest_order_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write customers, products and the orders that pass the schema's rules."""
     return ingest.ingest_order_tables(_t(spark, root, "shop_customers"),
@@ -527,3 +548,38 @@ def cache_hit_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per instance and snapshot, the cache hit percentage of the work since the previous one."""
     return trends.cache_hit_trend(_t(spark, root, "table_stats"), _t(spark, root, "index_stats"),
                                   as_of=AS_OF)
+
+
+# Tuning and incidents ----------------------------------------------------------
+
+def explain_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Slow reading statements without a captured plan, each with an execution to analyse."""
+    return tuning.explain_worklist(_fingerprinted_log(spark, root), _t(spark, root, "plan_captures"))
+
+
+def slow_statement_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Each slow statement with its time elsewhere, its cache use and the troubled tables it reads."""
+    return tuning.slow_statement_causes(_fingerprinted_log(spark, root), _t(spark, root, "table_catalog"),
+                                        _t(spark, root, "table_stats"), AS_OF)
+
+
+def load_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Series of unusually busy hours per instance and the statement behind most of the load."""
+    return incidents.load_incidents(_fingerprinted_log(spark, root))
+
+
+def monitoring_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Servers whose telemetry is missing or older than three weeks, per telemetry table."""
+    return incidents.monitoring_gaps(_t(spark, root, "db_instances"),
+                                     {name: _t(spark, root, name) for name in incidents.SOURCE_TIMES}, AS_OF)
+
+
+def cache_sizing(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each server's shared buffers can hold the tables it uses most."""
+    return cache.cache_sizing(_t(spark, root, "db_instances"), _t(spark, root, "table_stats"), _t(spark, root, "index_stats"), AS_OF)
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One account per shopper, written with all orders moved to it."""
+    return customers.merge_duplicate_customers(_t(spark, root, "shop_customers"), _t(spark, root, "shop_orders"),
+                                               fresh_path(spark, "merged_customers"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,11 @@ LOW_CACHE_ADVICE = text.SLOW_QUERY_LOW_CACHE_ADVICE
 INDEX_ADVICE = text.SLOW_QUERY_INDEX_ADVICE
 
 
-def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False) -> DataFrame:
+# Above every exec_id, so that time * ID_SPAN - id orders by time and then by smaller id.
+ID_SPAN = Decimal(10) ** 19
+
+
+def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False, with_slowest: bool = False) -> DataFrame:
     """Roll successful executions up per instance and statement fingerprint.
 
     Each execution counts once (pass ``deduplicated=True`` for an already clean
@@ -35,15 +40,21 @@ def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False) ->
 
     The fingerprint is computed before the de-duplicating shuffle so that the
     shuffle carries the short masked text instead of the raw statement, and the
-    roll-up is partially aggregated on the map side.
+    roll-up is partially aggregated on the map side. ``with_slowest`` adds
+    ``slowest_exec_id``, the longest execution (ties: the smallest id), found
+    through one number so that the roll-up stays a hash aggregate.
     """
     ex = query_log.where(F.col("error").isNull() & (F.col("exec_us") >= 0))
     ex = ex.select("exec_id", "instance_id", statement_fingerprint(ex).alias("query"),
                    "exec_us", "rows", "shared_blks_hit", "shared_blks_read")
     if not deduplicated:
         ex = unique_executions(ex)
+    span = F.lit(ID_SPAN).cast("decimal(20,0)")
+    slowest = F.max(F.col("exec_us") * span - F.col("exec_id")).alias("_slowest")
+    slowest_id = (F.col("_longest") * span - F.col("_slowest")).cast("long").alias("slowest_exec_id")
     return (ex.groupBy("instance_id", "query")
             .agg(F.count(F.lit(1)).alias("calls"),
+                 *([F.max("exec_us").alias("_longest"), slowest] if with_slowest else []),
                  F.sum("exec_us").alias("_us"),
                  F.sum(F.coalesce("rows", F.lit(0))).alias("rows"),
                  F.sum(F.coalesce("shared_blks_hit", F.lit(0))).alias("shared_blks_hit"),
@@ -51,7 +62,7 @@ def statement_fingerprints(query_log: DataFrame, deduplicated: bool = False) ->
             .select("instance_id", "query", "calls",
                     (F.col("_us").cast("decimal(20,0)") / 1000).cast("decimal(20,3)")
                     .alias("total_exec_time"),
-                    "rows", "shared_blks_hit", "shared_blks_read"))
+                    "rows", "shared_blks_hit", "shared_blks_read", *([slowest_id] if with_slowest else [])))
 
 
 def rank_slow_statements(stats: DataFrame, min_calls: int = 5, min_avg_ms: float = 100.0,

@@ -22,7 +22,7 @@ from dbvitals.schemas import (
     SHOP_ORDERS,
     SHOP_PRODUCTS,
 )
-from dbvitals.sources import storage
+from dbvitals.sources import statement_totals, storage
 
 CLEAN_EXECUTIONS = StructType(QUERY_LOG.fields + [StructField("fingerprint", StringType()),
                                                   StructField("exec_date", DateType()),
@@ -43,7 +43,8 @@ def execution_problems(df: DataFrame) -> F.Column:
     return F.when(text != "", text)
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
+                  totals_path: str | None = None) -> None:
     spark = batch.sparkSession
     checked = batch.withColumn("_reason", execution_problems(batch)).persist()
     try:
@@ -76,6 +77,10 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
          .hint("rebalance", "exec_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("exec_date", "batch_id").parquet(table_path))
+        if totals_path and dates:
+            touched = [f"{table_path}/exec_date={date}" for date in dates]
+            own = spark.read.schema(CLEAN_EXECUTIONS).option("basePath", table_path).parquet(*touched)
+            statement_totals.add_batch(own.where(F.col("batch_id") == batch_id), totals_path)
     finally:
         checked.unpersist()
 
@@ -108,7 +113,7 @@ def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 def ingest_query_log(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
                      checkpoint_path: str, max_files_per_trigger: int | None = None,
-                     base_path: str | None = None) -> DataFrame:
+                     base_path: str | None = None, totals_path: str | None = None) -> DataFrame:
     """Load shipped executions into a clean, de-duplicated table partitioned by date.
 
     Broken rows (a required column NULL, or a negative ``exec_us`` or ``rows``)
@@ -118,11 +123,12 @@ def ingest_query_log(spark: SparkSession, source: str, table_path: str, quaranti
     are consumed (``availableNow``), then returns the clean table.
 
     A batch is checked against the ``exec_id``s already stored for the dates it
-    touches, which is exact whatever order files arrive in.
+    touches, which is exact whatever order files arrive in. With a ``totals_path``
+    each batch also adds its statement counters there (see ``statement_totals``).
     """
     stream = stream_files(spark, source, QUERY_LOG, max_files_per_trigger, base_path)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _ingest_batch(df, bid, table_path, quarantine_path))
+             .foreachBatch(lambda df, bid: _ingest_batch(df, bid, table_path, quarantine_path, totals_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())

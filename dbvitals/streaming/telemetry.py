@@ -225,8 +225,9 @@ def streaming_slow_statement_alerts(spark: SparkSession, source: str, table_path
     """Run the slow-statement alert stream; return the alerts that are active.
 
     Each batch stores its successful executions by date and computes the alerts of
-    the dates it touches anew from all stored rows, so a row counts however late
-    it arrives, and repeats count once. A replayed batch replaces its own files.
+    the hours it touches anew from all stored rows, so a row counts however late
+    it arrives, and repeats count once. Only the folders of its dates are listed and
+    read. A replayed batch replaces its own files.
     """
     stored = f"{table_path.rstrip('/')}-executions"
 
@@ -237,10 +238,14 @@ def streaming_slow_statement_alerts(spark: SparkSession, source: str, table_path
             F.lit(batch_id).cast("long").alias("batch_id"))
         (ok.hint("rebalance", "exec_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("exec_date", "batch_id").parquet(stored))
-        rows = spark.read.schema(SUCCESSFUL).parquet(stored).where(F.col("batch_id") <= batch_id)
-        dates = [r[0] for r in rows.where(F.col("batch_id") == batch_id).select("exec_date").distinct().collect()]
-        touched = rows.where(F.col("exec_date").isin(dates)) if dates else rows.limit(0)
-        _append_batch(hourly_alerts(touched, min_calls, min_avg_ms), batch_id, table_path)
+        dates = [r[0] for r in ok.select("exec_date").distinct().collect()]
+        if not dates:
+            return
+        rows = (spark.read.schema(SUCCESSFUL).option("basePath", stored)
+                .parquet(*(f"{stored}/exec_date={date}" for date in dates)).where(F.col("batch_id") <= batch_id))
+        # At most 24 rows per touched date.
+        hours = F.broadcast(rows.where(F.col("batch_id") == batch_id).select("hour").distinct())
+        _append_batch(hourly_alerts(rows.join(hours, "hour", "left_semi"), min_calls, min_avg_ms), batch_id, table_path)
 
     _run(stream_files(spark, source, QUERY_LOG, max_files_per_trigger, base_path), update, checkpoint,
          output_mode="append")
