@@ -13,20 +13,34 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def write_file(folder: str, name: str, parts: Iterable[bytes]) -> str:
-    """Write ``parts`` as one file and return its URI.
+class NewFile:
+    """A file that grows part by part and appears under its name only when it is closed.
 
-    The file appears under its name only when it is complete, so a task that runs
-    twice leaves one whole file.
+    A task that runs twice leaves one whole file.
     """
-    store, base = open_store(folder)
-    store.create_dir(base, recursive=True)
-    hidden = f"{base}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(hidden) as out:
-        for part in parts:
-            out.write(part)
-    store.move(hidden, f"{base}/{name}")
-    return f"{folder}/{name}"
+
+    def __init__(self, folder: str, name: str):
+        self._store, base = open_store(folder)
+        self._store.create_dir(base, recursive=True)
+        self._hidden, self._path, self._uri = f"{base}/.{name}.{uuid.uuid4().hex}", f"{base}/{name}", f"{folder}/{name}"
+        self._out = self._store.open_output_stream(self._hidden)
+
+    def write(self, part: bytes) -> None:
+        self._out.write(part)
+
+    def close(self) -> str:
+        """Finish the file and return its URI."""
+        self._out.close()
+        self._store.move(self._hidden, self._path)
+        return self._uri
+
+
+def write_file(folder: str, name: str, parts: Iterable[bytes]) -> str:
+    """Write ``parts`` as one file and return its URI."""
+    file = NewFile(folder, name)
+    for part in parts:
+        file.write(part)
+    return file.close()
 
 
 def read_range(uri: str, start: int, length: int) -> bytes:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.llm.common import stored
-from dbvitals.llm.files import read_range, write_file
+from dbvitals.llm.files import NewFile, read_range
 
 FRAME_BYTES, FILE_BYTES = 1 << 20, 256 << 20
 # The seekable format: a skippable frame with both sizes of every frame, then this footer.
@@ -83,36 +83,43 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digested = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
-    originals = (pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("n"))
-                 .where(F.col("n") >= min_revisit_bytes).groupBy("digest")
-                 .agg(F.max("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
-    linked = digested.join(originals, "digest", "left").select(
-        "page_id", "url", "html", "digest",
-        F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("refers_to"))
+    long_pages = (pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("n"))
+                  .where(F.col("n") >= min_revisit_bytes).drop("n"))
+    originals = (long_pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
+                 .where("pages > 1").drop("pages"))
+    # Copies meet on their digest without their bodies. The bodies are joined by page, so
+    # a page that thousands of sites share is spread over all tasks.
+    revisits = (long_pages.join(originals, "digest").where(~F.col("page_id").eqNullSafe(F.col("original")))
+                .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), F.col("original").alias("refers_to")).distinct())
+    linked = digested.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left").select(
+        "page_id", "url", "html", "digest", "refers_to")
     moment = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, coder = TaskContext.get().partitionId(), zstandard.ZstdCompressor(level=3)
-        files = 0
-        done, sizes, index, held, at = [], [], [], [], 0
+        files, file = 0, None
+        sizes, index, held, at = [], [], [], 0
 
         def close_frame() -> None:
-            nonlocal at
-            done.append(coder.compress(b"".join(held)))
-            sizes.append((len(done[-1]), at))
+            nonlocal at, file
+            file = file or NewFile(folder, f"pages-{part:08d}-{files:04d}.warc.zst")
+            frame = coder.compress(b"".join(held))
+            file.write(frame)
+            sizes.append((len(frame), at))
             held.clear()
             at = 0
 
         def close_file() -> pa.RecordBatch:
-            nonlocal files
-            uri = write_file(folder, f"pages-{part:08d}-{files:04d}.warc.zst", [*done, _seek_table(sizes)])
+            nonlocal files, file
+            file.write(_seek_table(sizes))
+            uri, file = file.close(), None
             columns = list(zip(*index))
             out = pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array([uri] * len(index)), pa.array(columns[1], pa.int32()),
                  pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int32())],
                 ["page_id", "uri", "frame", "at", "size"])
             files += 1
-            done.clear(), sizes.clear(), index.clear()
+            sizes.clear(), index.clear()
             return out
 
         for batch in batches:
