@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbvitals.functions.exprs import broadcast_if_bounded, global_row_number
 from dbvitals.llm.common import WORD, stored
 
 # A document's place is a 36-bit hash, looked at in three levels of 12 bits.
@@ -18,28 +19,42 @@ def _place(id_col: str, text_col: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - PLACE_BITS)
 
 
-def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], share: float,
-            max_repeats: float) -> dict[str | None, float]:
-    """Each source's target: ``share`` of all sizes by weight, at most ``max_repeats`` times its size.
+def weighted_sources(sized: DataFrame, weights: tuple[float, ...] | Mapping[str | None, float]) -> DataFrame:
+    """(source, source_size, weight) of every source.
 
-    What a source can't take is shared again among the others by weight until no
-    target is above its limit. Sources without size or weight get 0.
+    A tuple's weights are taken in turn by the sources in order of code points, NULL
+    last; a mapping names them, and sources that it leaves out weigh nothing.
     """
-    out = {s: 0.0 for s in sizes}
-    open_, left = {s for s in sizes if sizes[s] and weights.get(s, 0) > 0}, share * sum(sizes.values())
-    while open_:
-        unit = left / sum(weights[s] for s in open_)
-        over = {s for s in open_ if weights[s] * unit > max_repeats * sizes[s]}
-        for s in over or open_:
-            out[s] = max_repeats * sizes[s] if over else weights[s] * unit
-        left -= sum(out[s] for s in over)
-        open_ = open_ - over if over else set()
-    return out
-
-
-def source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    """Summed size per source; a mix names its sources one by one, so they fit the driver."""
-    return {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if isinstance(weights, Mapping):
+        given = sized.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "named string, weight double")
+        return stored(sizes.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("named")), "left")
+                      .select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")), "sources")
+    numbered = global_row_number(sizes, [F.col("source").asc_nulls_last()], "n", sort_result=False)
+    turn = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.pmod(F.col("n") - 1, F.lit(len(weights))) + 1).cast("int"))
+    return stored(numbered.select("source", "source_size", turn.alias("weight")), "sources")
+
+
+def with_targets(sources: DataFrame, share: float, max_repeats: float) -> DataFrame:
+    """``sources`` with each one's target: ``share`` of all sizes by weight, at most ``max_repeats`` times its size.
+
+    What a source can't take goes to the others by weight until no target is above
+    its limit. So all targets below their limits are one number times the weight.
+    Each step sums over the sources and raises that number, until no more of them
+    reach their limits; only sums come to the driver. Sources without size or weight
+    get 0.
+    """
+    limit, takes = max_repeats * F.col("source_size"), (F.col("weight") > 0) & (F.col("source_size") > 0)
+    level, at_limit = 0.0, None
+    while True:
+        full = takes & (F.col("weight") * level > limit)
+        sums = sources.agg(F.sum("source_size").alias("all"), F.count_if(full).alias("n"), F.sum(F.when(full, limit)).alias("taken"),
+                           F.sum(F.when(takes & ~full, F.col("weight"))).alias("open")).first()
+        if not sums["open"] or sums["n"] == at_limit:
+            break
+        at_limit = sums["n"]
+        level = (share * sums["all"] - (sums["taken"] or 0)) / sums["open"]
+    return sources.withColumn("target", F.when(takes, F.least(limit.cast("double"), F.col("weight") * level)).otherwise(0.0))
 
 
 def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -50,7 +65,7 @@ def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _place(id_col, text_col).alias("place")), "sizes")
 
 
-def thresholds(sized: DataFrame, wanted: Mapping[str | None, float]) -> DataFrame:
+def thresholds(sized: DataFrame, wanted: DataFrame) -> DataFrame:
     """(source, source_size, target, copies, below): how each source reaches its target.
 
     Every document is taken ``copies`` times, and once more if its place is under
@@ -58,25 +73,23 @@ def thresholds(sized: DataFrame, wanted: Mapping[str | None, float]) -> DataFram
     bucket the remaining budget ends; only documents of that bucket are looked at
     more closely in the next level. The last bucket is taken if that comes nearer.
     """
-    spark, totals = sized.sparkSession, source_sizes(sized)
-    rows = [(s, n, float(wanted[s]), int(wanted[s] // n) if n else 0) for s, n in totals.items()]
-    plan = spark.createDataFrame(
-        [(s, n, t, c, 0, t - c * n) for s, n, t, c in rows],
-        "source string, source_size long, target double, copies int, prefix long, budget double")
+    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = stored(wanted.select("source", "source_size", "target", copies.cast("int").alias("copies"), F.lit(0).cast("long").alias("prefix"),
+                                (F.col("target") - copies * F.col("source_size")).alias("budget")), "thresholds")
     own = Window.partitionBy("source").orderBy("bucket")
     for level in range(1, LEVELS + 1):
         bucket = F.shiftright("place", PLACE_BITS - level * LEVEL_BITS)
         inside = (sized.select("source", "size", bucket.alias("bucket"))
-                  .join(F.broadcast(plan.select(F.col("source").alias("s"), "prefix")), F.col("source").eqNullSafe(F.col("s")))
+                  .join(broadcast_if_bounded(plan.select(F.col("source").alias("s"), "prefix")), F.col("source").eqNullSafe(F.col("s")))
                   .where(F.shiftright("bucket", LEVEL_BITS) == F.col("prefix")))
         sums = inside.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
         reached = (sums.withColumn("upto", F.sum("size").over(own))
-                   .join(F.broadcast(plan.select(F.col("source").alias("s"), "budget")), F.col("source").eqNullSafe(F.col("s")))
+                   .join(broadcast_if_bounded(plan.select(F.col("source").alias("s"), "budget")), F.col("source").eqNullSafe(F.col("s")))
                    .where(F.col("upto") > F.col("budget")).groupBy("source")
                    .agg(F.min(F.struct("bucket", "upto", "size")).alias("at"))
                    .select(F.col("source").alias("s"), "at"))
         end = (F.col("prefix") + 1) * (1 << LEVEL_BITS)
-        plan = stored(plan.join(F.broadcast(reached), F.col("source").eqNullSafe(F.col("s")), "left").select(
+        plan = stored(plan.join(reached, F.col("source").eqNullSafe(F.col("s")), "left").select(
             "source", "source_size", "target", "copies", F.coalesce("at.bucket", end).alias("prefix"),
             (F.col("budget") - F.coalesce(F.col("at.upto") - F.col("at.size"), F.lit(0))).alias("budget"),
             F.coalesce("at.size", F.lit(0)).alias("last")), "thresholds")
@@ -85,24 +98,16 @@ def thresholds(sized: DataFrame, wanted: Mapping[str | None, float]) -> DataFram
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, source: Column, place: Column) -> DataFrame:
-    plan = F.broadcast(plan.withColumnRenamed("source", "_source").withColumnRenamed("copies", "_base"))
+    plan = broadcast_if_bounded(plan.withColumnRenamed("source", "_source").withColumnRenamed("copies", "_base"))
     return (rows.join(plan, source.eqNullSafe(F.col("_source")))
             .withColumn("_copies", F.col("_base") + (place < F.col("below")).cast("int")))
 
 
-def cycled_weights(sources: list[str | None], weights: tuple[float, ...]) -> dict[str | None, float]:
-    """The weights in turn for the sources by code point, NULL last."""
-    ordered = sorted(sources, key=lambda s: (s is None, s or ""))
-    return {s: weights[i % len(weights)] for i, s in enumerate(ordered)}
-
-
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] | Mapping[str | None, float] = (3, 1, 2), share: float = 1.5,
              max_repeats: int = 2, **columns: str) -> tuple[DataFrame, DataFrame]:
     """The sized documents and the thresholds that mix them; see ``taken`` and ``mixed``."""
     sized = sized_documents(docs, **columns)
-    totals = source_sizes(sized)
-    given = weights if isinstance(weights, Mapping) else cycled_weights(list(totals), weights)
-    return sized, thresholds(sized, targets(totals, given, share, max_repeats))
+    return sized, thresholds(sized, with_targets(weighted_sources(sized, weights), share, max_repeats))
 
 
 def taken(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
