@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD, QUERY_BLOCK, LEAF = 8192, 1024, 64
-# Rounding that a distance computed from a cosine can carry.
-SLACK = 1e-7
+SHARD, QUERY_BLOCK, LEAF = 8192, 1024, 256
+# Rounding that a distance computed from a cosine can carry, and that of a quick cosine.
+SLACK, QUICK_SLACK = 1e-7, 1e-12
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -21,6 +21,10 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return dots / (np.sqrt((a * a).sum(1))[:, None] * np.sqrt((b * b).sum(1))[None, :])
 
 
+def _unit(points: np.ndarray) -> np.ndarray:
+    return points / np.sqrt((points * points).sum(1))[:, None]
+
+
 def _distance(cosine: np.ndarray) -> np.ndarray:
     """Distance on the unit sphere's chords, for which the triangle inequality holds."""
     return np.sqrt(np.maximum(0.0, 2 - 2 * cosine))
@@ -60,7 +64,7 @@ class Search:
     """The best ``k`` of each query so far: highest cosine, then smallest id."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int, factor: float) -> None:
-        self.ids, self.points, self.factor = ids, points, factor
+        self.ids, self.points, self.units, self.factor = ids, points, _unit(points), factor
         self.scores = np.full((len(ids), k), -np.inf)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
@@ -69,12 +73,25 @@ class Search:
         return _distance(self.scores[rows, -1])
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        new = np.where(self.ids[rows, None] == ids, -np.inf, cosines(self.points[rows], points))
-        scores = np.hstack([self.scores[rows], new])
-        found = np.hstack([self.found[rows], np.broadcast_to(ids, new.shape)])
-        best = np.lexsort((found, -scores), axis=-1)[:, :self.scores.shape[1]]
-        self.scores[rows] = np.take_along_axis(scores, best, 1)
-        self.found[rows] = np.take_along_axis(found, best, 1)
+        """Take in those of ``points`` that are among the best of the queries ``rows``.
+
+        A matrix product finds the few that can be, and only their cosines are exact.
+        """
+        quick = self.units[rows] @ _unit(points).T
+        query, point = np.nonzero(quick >= self.scores[rows, -1:] - QUICK_SLACK)
+        other = self.ids[rows[query]] != ids[point]
+        query, point = rows[query[other]], point[other]
+        if not len(query):
+            return
+        a, b = self.points[query], points[point]
+        new = np.einsum("id,id->i", a, b) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+        changed, k = np.unique(query), self.scores.shape[1]
+        owner = np.concatenate([np.repeat(changed, k), query])
+        scores = np.concatenate([self.scores[changed].reshape(-1), new])
+        found = np.concatenate([self.found[changed].reshape(-1), ids[point]])
+        order = np.lexsort((found, -scores, owner))
+        best = order[np.searchsorted(owner[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.found[changed] = scores[best], found[best]
 
 
 def _unpack(members: pa.Array) -> tuple[np.ndarray, np.ndarray]:
