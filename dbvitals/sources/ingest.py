@@ -8,6 +8,9 @@ replaces its own output instead of doubling it.
 
 from __future__ import annotations
 
+import datetime as dt
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -32,6 +35,8 @@ EXECUTION_COLUMNS = [f.name for f in QUERY_LOG.fields]
 # Input that one micro-batch takes at most (and at least one file), so a first run
 # over a long backlog works through it in steps that can be resumed.
 MAX_BATCH_BYTES = 64 << 30
+# Merged days lie here, each merge in a folder of its own; plain reads of the table skip it.
+MERGED = "_merged"
 
 
 def execution_problems(df: DataFrame) -> F.Column:
@@ -65,9 +70,9 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
         dates = [r[0] for r in checked.where(F.col("_reason").isNull())
                  .select(F.to_date("executed_at")).distinct().collect()]
         stored = set(storage.child_dirs(spark, table_path))
-        touched = [f"{table_path}/{d}" for d in (f"exec_date={date}" for date in dates) if d in stored]
-        if touched:
-            earlier = (spark.read.schema(CLEAN_EXECUTIONS).option("basePath", table_path).parquet(*touched)
+        known = [date for date in dates if f"exec_date={date}" in stored]
+        if known:
+            earlier = (_stored_executions(spark, table_path, known)
                        .where(F.col("batch_id") < batch_id)
                        .select("exec_id", "exec_date"))
             good = good.join(earlier, ["exec_id", "exec_date"], "left_anti")
@@ -136,6 +141,67 @@ def ingest_query_log(spark: SparkSession, source: str, table_path: str, quaranti
     return read_clean_executions(spark, table_path)
 
 
+def _merged_days(spark: SparkSession, table_path: str) -> dict[dt.date, str]:
+    """The folder of the latest finished merge of each day that has one."""
+    found = {}
+    for merge in sorted(storage.child_dirs(spark, f"{table_path}/{MERGED}")):
+        if storage.committed(spark, f"{table_path}/{MERGED}/{merge}"):
+            for day in storage.child_dirs(spark, f"{table_path}/{MERGED}/{merge}"):
+                found[dt.date.fromisoformat(day.removeprefix("exec_date="))] = merge
+    return found
+
+
+def _last_batch(merge: str) -> int:
+    return int(merge.removeprefix("merge=").split("-")[0])
+
+
+def _stored_executions(spark: SparkSession, table_path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Clean executions of ``days`` (all by default): merged days, and the batches after each merge.
+
+    Both sides are chosen by folder, so batches that a merge holds aren't opened.
+    """
+    folders = [table_path] if days is None else [f"{table_path}/exec_date={day}" for day in days]
+    batches = spark.read.schema(CLEAN_EXECUTIONS).option("basePath", table_path).parquet(*folders)
+    merged = {day: merge for day, merge in _merged_days(spark, table_path).items() if days is None or day in days}
+    if not merged:
+        return batches
+    for merge in set(merged.values()):
+        own = [day for day, name in merged.items() if name == merge]
+        batches = batches.where(~F.col("exec_date").isin(own) | (F.col("batch_id") > _last_batch(merge)))
+    root = f"{table_path}/{MERGED}"
+    schema = StructType([*(f for f in CLEAN_EXECUTIONS if f.name != "batch_id"), StructField("merge", StringType())])
+    whole = (spark.read.schema(schema).option("basePath", root)
+             .parquet(*(f"{root}/{merge}/exec_date={day}" for day, merge in merged.items()))
+             .withColumn("batch_id", F.substring_index("merge", "-", 1).cast("long")))
+    return batches.unionByName(whole.select(*CLEAN_EXECUTIONS.names))
+
+
+def merge_clean_executions(spark: SparkSession, table_path: str, min_batches: int = 8) -> list[dt.date]:
+    """Merge the files of each day that at least ``min_batches`` new batches wrote to; return these days.
+
+    Loading adds a file per day and batch, late rows included, so old days end up
+    in many small files. Later loads and reads take the merged copy of a day and only
+    the batches after it. The newest batch is left out, as a stopped load may write it
+    again; it can be merged once another follows. Nothing is deleted, and readers see a
+    merge only when it is complete.
+    """
+    if not storage.exists(spark, table_path):
+        return []
+    parts = spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path).select("exec_date", "batch_id").distinct()
+    counted = storage.written(parts, "batches")
+    newest = counted.agg(F.max("batch_id")).first()[0]
+    merged = _merged_days(spark, table_path)
+    batches = {r["exec_date"]: r["ids"] for r in counted.where(F.col("batch_id") < newest)
+               .groupBy("exec_date").agg(F.collect_list("batch_id").alias("ids")).collect()}
+    days = sorted(day for day, ids in batches.items()
+                  if sum(i > (_last_batch(merged[day]) if day in merged else -1) for i in ids) >= min_batches)
+    if days:
+        (_stored_executions(spark, table_path, days).where(F.col("batch_id") < newest).drop("batch_id")
+         .hint("rebalance", "exec_date").write.partitionBy("exec_date")
+         .parquet(f"{table_path}/{MERGED}/merge={newest - 1:012d}-{uuid4().hex}"))
+    return days
+
+
 def read_clean_executions(spark: SparkSession, table_path: str,
                           with_fingerprint: bool = False) -> DataFrame:
     """The clean execution table written by ``ingest_query_log``.
@@ -146,7 +212,7 @@ def read_clean_executions(spark: SparkSession, table_path: str,
     cols = EXECUTION_COLUMNS + (["fingerprint"] if with_fingerprint else [])
     if not storage.exists(spark, table_path):
         return spark.createDataFrame([], StructType([CLEAN_EXECUTIONS[c] for c in cols]))
-    return spark.read.schema(CLEAN_EXECUTIONS).parquet(table_path).select(*cols)
+    return _stored_executions(spark, table_path).select(*cols)
 
 
 def ingest_order_tables(customers: DataFrame, products: DataFrame, orders: DataFrame,
