@@ -135,7 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, factor: float = 1.
     shards, n = _groups(rows, SHARD, "points")
     blocks, _ = _groups(rows.where("asks"), QUERY_BLOCK, "queries")
     everywhere = blocks.select("d", "queries", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias("group"))
-    found = (shards.join(everywhere, ["d", "group"]).select("points", "queries")
+    # A shuffle join: the queries are small before they are repeated for every shard, but too large for a broadcast after it.
+    found = (everywhere.hint("merge").join(shards, ["d", "group"]).select("points", "queries")
              .mapInArrow(partial(_searched, k=k, factor=factor), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -38,3 +38,11 @@ def test_exact_search_and_ties(spark, monkeypatch):
     exact = {(q, v) for q, found in got.items() for _, v in found}
     assert len(relaxed & exact) >= 0.9 * len(exact)
     assert nearest.nearest(df.limit(0), asks).count() == 0
+
+
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD", 20)
+    rows = [(i, [float(i % 7), 1.0, float(i % 11)]) for i in range(200)]
+    df = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 5 == 0)
+    assert len(df.collect()) == 200
+    assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
