@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbvitals.functions.exprs import hour_start, ntz_lit, statement_fingerprint, unique_executions
+from dbvitals.functions.exprs import dealt_by, hour_start, ntz_lit, statement_fingerprint, unique_executions
 from dbvitals.sources.storage import written
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
@@ -29,9 +29,11 @@ def load_incidents(query_log: DataFrame, factor: float = 3, deduplicated: bool =
     """
     ex = query_log.where(F.col("exec_us") >= 0).select(
         "exec_id", "instance_id", hour_start("executed_at").alias("hour"), statement_fingerprint(query_log).alias("query"), "exec_us")
-    loads = written((ex if deduplicated else unique_executions(ex)).groupBy("instance_id", "hour", "query")
+    keys = ["instance_id", "hour", "query"]
+    loads = written((dealt_by(ex, *keys) if deduplicated else unique_executions(ex, *keys)).groupBy(*keys)
                     .agg(F.count(F.lit(1)).alias("executions"), F.sum("exec_us").alias("us")), "hourly_loads")
-    hourly = loads.groupBy("instance_id", "hour").agg(F.sum("us").alias("load"))
+    by_hour = dealt_by(loads, "instance_id", "hour")
+    hourly = by_hour.groupBy("instance_id", "hour").agg(F.sum("us").alias("load"))
     usual = loads.groupBy("instance_id").agg(
         F.sum("us").alias("total"), (F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1).alias("hours"))
     busy = hourly.join(usual, "instance_id").where(
@@ -41,7 +43,7 @@ def load_incidents(query_log: DataFrame, factor: float = 3, deduplicated: bool =
     number = F.row_number().over(Window.partitionBy("instance_id").orderBy("hour"))
     series = busy.select("instance_id", "hour", (F.timestamp_diff("HOUR", ntz_lit(dt.datetime(1970, 1, 1)), F.col("hour")) - number)
                          .alias("series"))
-    per_query = (loads.join(series, ["instance_id", "hour"]).groupBy("instance_id", "series", "query")
+    per_query = (by_hour.join(series, ["instance_id", "hour"]).groupBy("instance_id", "series", "query")
                  .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.sum("executions").alias("executions"),
                       F.sum("us").alias("us")))
     return (per_query.groupBy("instance_id", "series")
