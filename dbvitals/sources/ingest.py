@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from dbvitals.functions.exprs import fingerprint
+from dbvitals.functions.exprs import dealt_by, fingerprint
 from dbvitals.operators.quality import ORDER_STATUSES
 from dbvitals.plans.analysis import normalized_phase, unique_lines
 from dbvitals.schemas import (
@@ -59,16 +59,17 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
 
+        good = checked.where(F.col("_reason").isNull()).select(*EXECUTION_COLUMNS)
+        per_date = dict(good.groupBy(F.to_date("executed_at")).count().collect())
         # The fingerprint is stored once here so analytics over the clean table
         # never mask the statement text again.
-        good = (checked.where(F.col("_reason").isNull()).select(*EXECUTION_COLUMNS)
+        good = (dealt_by(good, "exec_id", rows=sum(per_date.values()))
                 .dropDuplicates(["exec_id"])
                 .withColumn("exec_date", F.to_date("executed_at"))
                 .withColumn("fingerprint", fingerprint("query")))
         # Repeats are identical rows, so an earlier copy sits in the same date
         # partition; only the folders of the dates this batch touches are listed and read.
-        dates = [r[0] for r in checked.where(F.col("_reason").isNull())
-                 .select(F.to_date("executed_at")).distinct().collect()]
+        dates = list(per_date)
         stored = set(storage.child_dirs(spark, table_path))
         known = [date for date in dates if f"exec_date={date}" in stored]
         if known:

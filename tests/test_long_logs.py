@@ -7,6 +7,7 @@ import pytest
 from dbvitals import schemas
 from dbvitals.functions import exprs
 from dbvitals.operators.incidents import load_incidents
+from dbvitals.sources import ingest, statement_totals
 from tests.builders import table
 
 START = dt.datetime(2026, 10, 1)
@@ -43,6 +44,17 @@ def test_unique_executions_take_more_tasks_for_more_rows(spark, small_tasks):
     assert sorted(r["exec_id"] for r in unique.collect()) == list(range(400))
 
 
+def test_loading_spreads_a_long_batch(spark, small_tasks, monkeypatch, tmp_path):
+    seen = spread(monkeypatch, ingest)
+    for ids in ([*range(400), *range(50)], range(300, 700)):
+        log(spark, ids).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        out = ingest.ingest_query_log(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/c",
+                                      totals_path=f"{tmp_path}/sums")
+    assert seen == [23, 20]
+    assert sorted(r["exec_id"] for r in out.collect()) == list(range(700))
+    assert statement_totals.read_totals(spark, f"{tmp_path}/sums").agg({"calls": "sum"}).first()[0] == 700
+
+
 def test_incidents_of_a_long_log(spark, monkeypatch):
     rows = log(spark, [*range(600), *range(100)])
     expected = sorted(load_incidents(rows).collect())
