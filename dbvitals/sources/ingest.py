@@ -75,8 +75,10 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
         if known:
             earlier = (_stored_executions(spark, table_path, known)
                        .where(F.col("batch_id") < batch_id)
-                       .select("exec_id", "exec_date"))
-            good = good.join(earlier, ["exec_id", "exec_date"], "left_anti")
+                       .select(F.col("exec_id").alias("_id"), F.col("exec_date").alias("_date")))
+            # Rows already lie by exec_id; a date among the join's keys would shuffle them again.
+            good = good.join(earlier, (F.col("exec_id") == F.col("_id"))
+                             & (F.datediff("exec_date", "_date") == 0), "left_anti")
         # Rebalancing on the date gives about one file per date and batch while
         # AQE still splits a date that holds most of the batch.
         (good.withColumn("batch_id", F.lit(batch_id).cast("long"))
