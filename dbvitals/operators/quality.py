@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.functions.exprs import tasks_for
+
 # Allowed order statuses (exact spelling and case).
 ORDER_STATUSES = ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED"]
 
@@ -109,25 +111,39 @@ def _distinct_numbers(df: DataFrame, c: str) -> DataFrame:
     return pages.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("distinct_count")).select(F.lit(c).alias("column_name"), "distinct_count")
 
 
+def _distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The exact number of distinct values of each column, each from a scan of that column alone; runs at once.
+
+    Repeats are dropped before the shuffle, whose number of partitions only the session
+    can set: it is raised for this count if the table is long, and then set back.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, str(max(int(usual), tasks_for(df.count()))))
+    try:
+        counts = reduce(DataFrame.unionByName, (
+            df.agg(F.count_distinct(c).alias("distinct_count")).select(F.lit(c).alias("column_name"), "distinct_count")
+            for c in cols)).collect()
+    finally:
+        conf.set(name, usual)
+    return df.sparkSession.createDataFrame(counts, "column_name string, distinct_count long")
+
+
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows, NULLs, exact distinct values, minimum and maximum per column.
 
     Minimum and maximum use each column's own ordering (strings by code point)
     and are shown as the column's standard text. Counts, minima and maxima are
-    one partial aggregate. Whole numbers are counted with bitmaps, each from a scan
-    of that column alone; the other columns share one aggregate, which Spark expands
-    into one shuffle that de-duplicates their values on the map side. The
-    one-row-per-column results join on the column name.
+    one partial aggregate. Distinct values are counted column by column, each from a
+    scan of that column alone: whole numbers with bitmaps, others after repeats are
+    dropped on the map side. The one-row-per-column results join on the column name.
     """
     cols = list(columns) if columns is not None else df.columns
     basic = _basic_profile(df, cols).drop("distinct_count")
     whole = [c for c in cols if df.schema[c].dataType.typeName() in WHOLE_NUMBERS]
     parts = [_distinct_numbers(df, c) for c in whole]
     if others := [c for c in cols if c not in whole]:
-        counted = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(others)])
-        parts.append(counted.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
-            for i, c in enumerate(others)])).alias("d")).select("d.*"))
+        parts.append(_distinct_values(df, others))
     return basic.join(reduce(DataFrame.unionByName, parts), "column_name").select(*PROFILE_COLUMNS)
 
 

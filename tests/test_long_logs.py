@@ -7,6 +7,7 @@ import pytest
 from dbvitals import schemas
 from dbvitals.functions import exprs
 from dbvitals.operators.incidents import load_incidents
+from dbvitals.operators.quality import profile_table
 from dbvitals.sources import ingest, statement_totals
 from tests.builders import table
 
@@ -62,3 +63,13 @@ def test_incidents_of_a_long_log(spark, monkeypatch):
     seen = spread(monkeypatch, exprs)
     assert expected and sorted(load_incidents(rows).collect()) == expected
     assert seen == [35]
+
+
+def test_profile_counts_a_long_table_in_more_tasks(spark, small_tasks, monkeypatch):
+    name, used = "spark.sql.shuffle.partitions", []
+    usual, conf = spark.conf.get(name), type(spark.conf)
+    change = conf.set
+    monkeypatch.setattr(conf, "set", lambda self, key, value: (used.append((key, value)), change(self, key, value))[1])
+    counts = {r["column_name"]: r["distinct_count"] for r in profile_table(log(spark, [*range(400), *range(100)])).collect()}
+    assert (counts["query"], counts["executed_at"], counts["db_user"], counts["exec_id"]) == (400, 400, 0, 400)
+    assert (name, "25") in used and spark.conf.get(name) == usual
