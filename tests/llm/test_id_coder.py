@@ -25,3 +25,12 @@ def test_damage_is_noticed():
         decode_block(bytes(packed))
     with pytest.raises(ValueError):
         decode_block(bytes(packed[:-1]))
+
+
+def test_lanes_share_one_stream():
+    rng = np.random.default_rng(5)
+    ids = rng.integers(0, 40000, 1 << 18, np.uint32)
+    # Ids without any pattern cost little more than their 15.3 bits and the 8 bytes of each lane.
+    packed = encode_block(ids)
+    assert (decode_block(packed) == ids).all()
+    assert len(packed) < 2 * len(ids)

@@ -25,6 +25,23 @@ def test_odd_texts():
     assert_same_ids(ODD + ["".join(chance.choices(letters, k=chance.randint(1, 30))) for _ in range(2000)])
 
 
+def test_letters_and_signs():
+    # Made-up words: letters with and without accents, signs inside and after them, special tokens.
+    letters, chance = "abzAZéÉßñÖÿÀ×÷µŁ'.,<>|!-#*`~9\u0331\u0301", random.Random(3)
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 9))) for _ in range(20000)]
+    assert_same_ids([" ".join(words[i:i + 20]) for i in range(0, len(words), 20)]
+                    + ["it's 'tis don't, rock'n'roll.' THE'S", "a<|endoftext|>. B<|endoftext|>,", "<|startoftext|>?!"])
+
+
+def test_forms_of_a_word_are_encoded_once(monkeypatch):
+    encoder, texts = tokens.WordEncoder(DEFINITION), []
+    call = encoder._call
+    monkeypatch.setattr(encoder, "_call", lambda tokenizer, text: texts.append(text) or call(tokenizer, text))
+    for text in ("Élan elan. ELAN, Elan", "Elan. elan, eLan"):
+        encoder.encode(text)
+    assert " ".join(texts).lower().count("elan") == 1
+
+
 def test_forgotten_words(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_WORDS", 5)
     monkeypatch.setattr(tokens, "CALL_WORDS", 3)
